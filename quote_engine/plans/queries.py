@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quote_engine.operators import report, ticks
-from quote_engine.sources.tables import read_changes, read_ticks
+from quote_engine.operators import approx, history, messages, quality, report, ticks
+from quote_engine.sources.tables import read_changes, read_messages, read_ticks
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,169 @@ def pair_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an upsert of the current report would do to the stored change table."""
     return report.change_table_diff(report.rate_changes(read_ticks(spark, data_dir)), read_changes(spark, data_dir))
+
+
+# Feed quality.
+
+
+def tick_quality_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pair counts of the raw tick defects the report skips or tolerates."""
+    return quality.tick_quality_by_pair(read_ticks(spark, data_dir))
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered more than once, re-deliveries told from conflicting copies."""
+    return quality.duplicate_event_ids(read_ticks(spark, data_dir))
+
+
+def pair_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw pair spelling with its canonical code."""
+    return quality.pair_code_audit(read_ticks(spark, data_dir))
+
+
+def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks that arrived after a newer tick of their pair, and how late."""
+    return quality.late_ticks(read_ticks(spark, data_dir))
+
+
+def tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than a minute without a valid quote, per pair."""
+    return quality.tick_gaps(read_ticks(spark, data_dir))
+
+
+def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ticks that jump tenfold or flip sign against the pair's previous valid tick."""
+    return quality.rate_spikes(read_ticks(spark, data_dir))
+
+
+def zero_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of two or more consecutive zero quotes per pair."""
+    return quality.zero_quote_runs(read_ticks(spark, data_dir))
+
+
+def same_time_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair-milliseconds with several distinct valid ticks, and the tie-break winner."""
+    return quality.same_time_ticks(read_ticks(spark, data_dir))
+
+
+def pair_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks and valid ticks per pair per New York date, with each pair's share."""
+    return quality.pair_tick_counts(read_ticks(spark, data_dir))
+
+
+def create_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows the tick table accepts: one per agreeing id, pairs of at most 10 characters."""
+    return quality.create_tick_table(read_ticks(spark, data_dir))
+
+
+def tick_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw rows breaking the tick table's contract, with the reason."""
+    return quality.tick_constraint_violations(read_ticks(spark, data_dir))
+
+
+# History.
+
+
+def daily_cutoff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's rate at every New York 17:00 cutoff in the history."""
+    return history.daily_cutoff_rates(read_ticks(spark, data_dir))
+
+
+def daily_rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change between consecutive daily cutoffs."""
+    return history.daily_rate_changes(read_ticks(spark, data_dir))
+
+
+def asof_rates_at_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's last known valid rate at every hour on the hour."""
+    return history.asof_rates_at_instants(read_ticks(spark, data_dir))
+
+
+def minute_last_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's last valid rate and valid tick count per UTC minute."""
+    return history.minute_last_rates(read_ticks(spark, data_dir))
+
+
+def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change report each hourly firing would have given."""
+    return history.replay_changes(read_ticks(spark, data_dir))
+
+
+def replay_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change table after hourly upserts over the whole history."""
+    return history.replay_change_table(read_ticks(spark, data_dir), read_changes(spark, data_dir))
+
+
+# Rate messages and the board.
+
+
+def _decoded(spark: SparkSession, data_dir: str):
+    raw = read_messages(spark, data_dir)
+    return messages.decode_messages(raw), messages.time_bucket(raw)
+
+
+def decode_rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records of every decodable message on the topic."""
+    return messages.decode_messages(read_messages(spark, data_dir))
+
+
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that cannot be decoded, with the reason."""
+    return messages.message_rejects(read_messages(spark, data_dir))
+
+
+def change_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that change what the board shows."""
+    decoded, bucket = _decoded(spark, data_dir)
+    return messages.change_gate(decoded, bucket)
+
+
+def current_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live board: each pair's last accepted message, least recently changed first."""
+    decoded, bucket = _decoded(spark, data_dir)
+    return messages.current_board(decoded, bucket)
+
+
+def board_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live board as the JSON array an endpoint serves."""
+    return messages.board_json(current_board(spark, data_dir))
+
+
+def board_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted board message with the span it stayed on show."""
+    decoded, bucket = _decoded(spark, data_dir)
+    return messages.board_history(decoded, bucket)
+
+
+def snapshot_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair on the topic: messages, accepted messages, distinct changes, partitions, first and last seen."""
+    decoded, bucket = _decoded(spark, data_dir)
+    return messages.snapshot_message_stats(decoded, bucket)
+
+
+def board_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs where the live board and the stored change table disagree."""
+    return messages.board_table_drift(current_board(spark, data_dir), read_changes(spark, data_dir))
+
+
+def publish_change_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages one poll of the change table publishes."""
+    return messages.encode_messages(read_changes(spark, data_dir))
+
+
+# Approximate views.
+
+
+def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of the current percentage change across reported pairs."""
+    return approx.change_quantiles(read_ticks(spark, data_dir))
+
+
+def approx_active_pairs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct pairs quoting validly per New York date."""
+    return approx.active_pairs_per_day(read_ticks(spark, data_dir))
+
+
+def approx_tick_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs carrying at least 1% of all ticks."""
+    return approx.tick_heavy_pairs(read_ticks(spark, data_dir))
