@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +17,15 @@ def code_points(text: Column | str) -> Column:
     return F.char_length(_col(text))
 
 
-@pandas_udf("string")
-def _nfkc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+def _nfkc_udf():
+    # Built inside a function so the UDF is shipped to Python workers by value.
+    @pandas_udf("string")
+    def nfkc(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+    return nfkc
 
 
 def canonical_pair(pair: Column | str) -> Column:
@@ -30,4 +34,4 @@ def canonical_pair(pair: Column | str) -> Column:
     Spark has no Unicode normalisation function, so NFKC runs in an
     Arrow-batched pandas UDF; callers apply it to distinct spellings only.
     """
-    return F.upper(F.regexp_replace(_nfkc(_col(pair)), r"[\s/]", ""))
+    return F.upper(F.regexp_replace(_nfkc_udf()(_col(pair)), r"[\s/]", ""))

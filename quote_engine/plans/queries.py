@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quote_engine.operators import approx, history, messages, quality, report, ticks
-from quote_engine.sources.tables import read_changes, read_messages, read_ticks
+from quote_engine.sources import tick_files
+from quote_engine.sources.tables import read_changes, read_csv_lines, read_messages, read_ticks
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,3 +239,12 @@ def approx_active_pairs_per_day(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_tick_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs carrying at least 1% of all ticks."""
     return approx.tick_heavy_pairs(read_ticks(spark, data_dir))
+
+
+# Tick files.
+
+
+def load_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ticks loaded from raw tick CSV lines (rejected lines set aside)."""
+    loaded, _ = tick_files.load_tick_lines(read_csv_lines(spark, data_dir))
+    return loaded

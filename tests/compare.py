@@ -11,12 +11,17 @@ from collections import Counter
 import duckdb
 
 TABLES = ["quote_ticks", "tick_csv_lines", "pair_changes", "rate_messages"]
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "quote_engine", "operators", "sql")
+PACKAGE = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "quote_engine")
 
 
 def reference_sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+    """The DuckDB statement stored beside the code of query ``name``."""
+    for folder in ("operators", "sources", "plans", "streaming"):
+        path = os.path.join(PACKAGE, folder, "sql", f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as fh:
+                return fh.read()
+    raise FileNotFoundError(name)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
