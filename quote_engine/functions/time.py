@@ -18,7 +18,9 @@ NEW_YORK = "America/New_York"
 #: Local hour of the daily cutoff.
 CUTOFF_HOUR = 17
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -27,12 +29,12 @@ def _col(c: Column | str) -> Column:
 
 def utc_ntz(ms: Column | str) -> Column:
     """Epoch milliseconds as a UTC wall-clock ``TIMESTAMP_NTZ`` (fraction kept)."""
-    return F.timestamp_add("MILLISECOND", _col(ms), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(ms), _epoch_ntz())
 
 
 def ntz_to_millis(ts: Column | str) -> Column:
     """A UTC wall-clock ``TIMESTAMP_NTZ`` as epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), _col(ts))
 
 
 def local_time(ms: Column | str, tz: str = NEW_YORK) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quote_engine.operators import approx, history, messages, quality, report, ticks
+from quote_engine.operators import approx, history, latency, messages, quality, report, ticks
 from quote_engine.sources import tick_files
 from quote_engine.sources.tables import read_changes, read_csv_lines, read_messages, read_ticks
 
@@ -248,3 +248,10 @@ def load_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ticks loaded from raw tick CSV lines (rejected lines set aside)."""
     loaded, _ = tick_files.load_tick_lines(read_csv_lines(spark, data_dir))
     return loaded
+
+
+def tick_to_board_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay from each board change's source tick to the change, against the 65 s target."""
+    raw = read_messages(spark, data_dir)
+    bucket = messages.time_bucket(raw)
+    return latency.tick_to_board_latency(read_ticks(spark, data_dir), messages.decode_messages(raw), bucket=bucket)

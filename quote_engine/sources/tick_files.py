@@ -29,12 +29,12 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
     staged = body.withColumn("_f", fields).withColumn("_blank", F.length(text) == 0)
 
     def field(i: int):
-        return F.col("_f")[i]
+        return F.try_element_at(F.col("_f"), F.lit(i + 1))
 
-    event_id = F.when(field(0).rlike(_INTEGER), F.expr("try_cast(_f[0] AS BIGINT)"))
-    event_time = F.when(field(1).rlike(_INTEGER), F.expr("try_cast(_f[1] AS BIGINT)"))
+    event_id = F.when(field(0).rlike(_INTEGER), field(0).try_cast("bigint"))
+    event_time = F.when(field(1).rlike(_INTEGER), field(1).try_cast("bigint"))
     pair = field(2)
-    rate = F.when(field(3).rlike(_DECIMAL), F.expr(f"try_cast(_f[3] AS {TICK_RATE.simpleString()})"))
+    rate = F.when(field(3).rlike(_DECIMAL), field(3).try_cast(TICK_RATE))
     staged = staged.select(
         *lines.columns,
         "_blank",
