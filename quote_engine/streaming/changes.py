@@ -46,15 +46,20 @@ def tick_summary(ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TO
 
 
 def report_from_summary(
-    summary: DataFrame, *, tz: str = NEW_YORK, horizon_ms: int = HORIZON_MS
+    summary: DataFrame, *, tz: str = NEW_YORK, horizon_ms: int = HORIZON_MS, cutoff: int | None = None
 ) -> DataFrame:
-    """The rate change report from a tick summary (one row per pair and window date)."""
+    """The rate change report from a tick summary (one row per pair and window date).
+
+    ``cutoff`` must be a 17:00 cutoff in ``tz``; by default it is the one on
+    the local date before the anchor's.
+    """
     spark = summary.sparkSession
     row = summary.agg(F.max("seen").alias("a")).first()
     anchor = None if row is None else row["a"]
     if anchor is None:
         return spark.createDataFrame([], "ccy_couple string, rate decimal(16,5), change string")
-    cutoff = previous_day_cutoff(anchor, tz)
+    if cutoff is None:
+        cutoff = previous_day_cutoff(anchor, tz)
     cutoff_day = local_datetime(cutoff, tz).date()
     per_pair = summary.where(F.col("currency_pair").isNotNull()).groupBy("currency_pair").agg(
         F.max("current").alias("current"),
@@ -83,9 +88,10 @@ def record_checked_report(report: DataFrame, path: str) -> DataFrame:
 class ChangeTableStream:
     """Folders of one change-table stream: the table, its rejects, each firing's written rows, the checkpoint."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, cutoff: int | None = None):
         self.spark = spark
         self.root = root
+        self.cutoff = cutoff
         self.table = KeyedTable(spark, os.path.join(root, "table"))
         self.rejects = os.path.join(root, "rejects")
         self.checked = os.path.join(root, "checked")
@@ -95,7 +101,7 @@ class ChangeTableStream:
     def firing(self, summary: DataFrame, batch_id: int) -> None:
         """One refresh: report from the summary, rejects out, fitting rows upserted as version ``batch_id + 1``."""
         version = batch_id + 1
-        checked = record_checked_report(report_from_summary(summary), f"{self.checked}/v{version:020d}")
+        checked = record_checked_report(report_from_summary(summary, cutoff=self.cutoff), f"{self.checked}/v{version:020d}")
         fitting = checked.where("ok").select("ccy_couple", F.col("rate").cast(TABLE_RATE).alias("rate"), "change")
         checked.where(~F.col("ok")).drop("ok").write.mode("overwrite").parquet(f"{self.rejects}/v{version:020d}")
         fitting.write.mode("overwrite").parquet(f"{self.written}/v{version:020d}")
