@@ -83,6 +83,36 @@ def clock_millis(day: _dt.date, hour: int = CUTOFF_HOUR, tz: str = NEW_YORK) ->
     return (first - epoch) // _dt.timedelta(milliseconds=1)
 
 
+def utc_times_of_day(hour: int = CUTOFF_HOUR, tz: str = NEW_YORK) -> list[int]:
+    """Every UTC time of day (ms after midnight) at which ``hour``:00 local time in ``tz`` has fallen.
+
+    Sampled twice a month from 1970 to 2100; New York's 17:00 gives 21:00 and 22:00 UTC.
+    """
+    zone = ZoneInfo(tz)
+    seen: set[int] = set()
+    for year in range(1970, 2101):
+        for month in range(1, 13):
+            for day in (1, 15):
+                local = _dt.datetime(year, month, day, hour, tzinfo=zone)
+                utc = local.astimezone(_dt.timezone.utc)
+                seen.add((utc.hour * 3600 + utc.minute * 60 + utc.second) * 1000)
+    return sorted(seen)
+
+
+def near_clock(ms: Column | str, before_ms: int, hour: int = CUTOFF_HOUR, tz: str = NEW_YORK) -> Column:
+    """Cheap test that an instant lies within ``before_ms`` before some ``hour``:00 in ``tz``.
+
+    Pure arithmetic on the epoch value; use it to guard exact time-zone
+    conversions so they run only on rows that can match.
+    """
+    day = 86_400_000
+    tests = [F.pmod(F.lit(u) - _col(ms), F.lit(day)) <= F.lit(before_ms) for u in utc_times_of_day(hour, tz)]
+    out = tests[0]
+    for t in tests[1:]:
+        out = out | t
+    return out
+
+
 def previous_day_cutoff(anchor_ms: int, tz: str = NEW_YORK, hour: int = CUTOFF_HOUR) -> int:
     """The cutoff a report measures from: ``hour``:00 in ``tz`` on the local date before the anchor's."""
     day = local_datetime(anchor_ms, tz).date() - _dt.timedelta(days=1)

@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quote_engine.functions.numeric import format_change, percent_change, raw_percent_change, round_rate
-from quote_engine.functions.time import NEW_YORK, local_clock_millis, local_date
+import datetime as dt
+from functools import reduce
+
+from quote_engine.functions.time import (
+    CUTOFF_HOUR,
+    NEW_YORK,
+    clock_millis,
+    local_clock_millis,
+    local_date,
+    local_datetime,
+)
 from quote_engine.operators.report import conform_changes
 from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, is_valid, tick_record
 from quote_engine.schemas import TABLE_RATE
@@ -20,28 +30,58 @@ from quote_engine.schemas import TABLE_RATE
 HOUR_MS = 3_600_000
 #: Largest number of firing windows broadcast to every task; above it the join shuffles.
 MAX_BROADCAST_WINDOWS = 1_000_000
+#: Largest number of daily cutoff windows written into the scan's filter as ranges.
+MAX_PUSHED_WINDOWS = 400
 
 
 def _valid_pairs(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_valid() & F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull())
 
 
+def cutoff_windows(ticks: DataFrame, *, tz: str = NEW_YORK, hour: int = CUTOFF_HOUR) -> list[tuple[dt.date, int]]:
+    """``(date, cutoff ms)`` for every local date from the first to the last event time (one min/max pass)."""
+    row = ticks.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return []
+    first, last = local_datetime(row["lo"], tz).date(), local_datetime(row["hi"], tz).date()
+    days = (last - first).days
+    return [(first + dt.timedelta(days=i), clock_millis(first + dt.timedelta(days=i), hour, tz)) for i in range(days + 1)]
+
+
 def daily_cutoff_rates(
     ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TOLERANCE_MS
 ) -> DataFrame:
     """Each pair's rate at every date's 17:00 New York cutoff: its newest valid tick in ``[C_d - tolerance, C_d]``.
 
-    A cutoff window lies inside its own local date, so each tick is tested
-    only against the cutoff of the date it falls on.
+    The windows are known once the history's first and last dates are: up to
+    ``MAX_PUSHED_WINDOWS`` of them become range predicates in the scan, so
+    Parquet skips row groups outside every window and the time-zone
+    arithmetic runs only on the few rows left.  Longer histories match ticks
+    to windows with a broadcast equi-join on a coarse time bucket.
     """
-    day = local_date("event_time", tz)
-    valid = _valid_pairs(ticks).withColumn("cutoff_date", day).withColumn(
-        "cutoff_time", local_clock_millis("cutoff_date", tz=tz)
-    )
-    in_window = F.col("event_time").between(F.col("cutoff_time") - F.lit(tolerance_ms), F.col("cutoff_time"))
-    best = valid.where(in_window).groupBy("cutoff_date", "cutoff_time", "currency_pair").agg(
-        F.max(tick_record()).alias("tick")
-    )
+    spark = ticks.sparkSession
+    windows = cutoff_windows(ticks, tz=tz)
+    if not windows:
+        return spark.createDataFrame(
+            [], "cutoff_date date, cutoff_time bigint, currency_pair string, event_id bigint, rate decimal(20,10)"
+        )
+    valid = _valid_pairs(ticks)
+    if len(windows) <= MAX_PUSHED_WINDOWS:
+        ranges = [F.col("event_time").between(F.lit(c - tolerance_ms), F.lit(c)) for _, c in windows]
+        near = valid.where(reduce(lambda a, b: a | b, ranges))
+        day = local_date("event_time", tz)
+        rows = near.withColumn("cutoff_date", day).withColumn("cutoff_time", local_clock_millis("cutoff_date", tz=tz))
+        rows = rows.where(
+            F.col("event_time").between(F.col("cutoff_time") - F.lit(tolerance_ms), F.col("cutoff_time"))
+        )
+    else:
+        table = spark.createDataFrame(windows, "cutoff_date date, cutoff_time bigint").withColumn(
+            "cutoff_from", F.col("cutoff_time") - F.lit(tolerance_ms)
+        )
+        rows = _window_ticks(
+            valid, table, "cutoff_from", "cutoff_time", "cutoff_date", max(tolerance_ms, 1), len(windows)
+        )
+    best = rows.groupBy("cutoff_date", "cutoff_time", "currency_pair").agg(F.max(tick_record()).alias("tick"))
     return best.select("cutoff_date", "cutoff_time", "currency_pair", "tick.event_id", "tick.rate")
 
 

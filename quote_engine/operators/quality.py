@@ -102,7 +102,7 @@ def late_ticks(ticks: DataFrame) -> DataFrame:
     per_id = rows.groupBy("currency_pair", "event_id").agg(
         F.min("event_time").alias("event_time"), F.max("event_time").alias("latest_time")
     )
-    bucket = range_bucket(per_id, "event_id")
+    bucket = range_bucket(ticks, "event_id")
     scanned = running_before(
         per_id, ["currency_pair"], ["event_id"], F.col("latest_time"), bucket, how="max", name="newer_time"
     )
@@ -151,7 +151,7 @@ def rate_spikes(ticks: DataFrame) -> DataFrame:
     valid = distinct_rows(
         ticks.where(is_valid() & F.col("event_time").isNotNull() & F.col("currency_pair").isNotNull())
     ).drop("copies")
-    bucket = range_bucket(valid, "event_time")
+    bucket = range_bucket(ticks, "event_time")
     order = ["event_time", "event_id", "rate"]
     paired = neighbor(valid, ["currency_pair"], order, [], bucket, name="prev")
     spikes = paired.where(F.col("prev").isNotNull() & _ten_fold(F.col("rate"), F.col("prev.rate")))
@@ -176,7 +176,7 @@ def zero_quote_runs(ticks: DataFrame, *, min_run: int = 2) -> DataFrame:
     rows = distinct_rows(
         ticks.where(F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull() & F.col("rate").isNotNull())
     ).drop("copies")
-    bucket = range_bucket(rows, "event_time")
+    bucket = range_bucket(ticks, "event_time")
     labelled = running_before(
         rows,
         ["currency_pair"],

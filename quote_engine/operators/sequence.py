@@ -34,7 +34,10 @@ def range_bucket(df: DataFrame, column: str | Column, target: int = TARGET_BUCKE
     """A bucket number for a numeric ordering column: ``floor((x - lo) / width)``.
 
     ``lo`` and ``width`` come from one min/max aggregate, so a key never has
-    more than ``target + 1`` buckets however long the history is.
+    more than ``target + 1`` buckets however long the history is.  Pass the
+    raw source rather than a derived frame: the bounds stay valid for every
+    frame derived from it, and the pass reads one column instead of
+    re-running upstream shuffles.
     """
     expr = F.col(column) if isinstance(column, str) else column
     row = df.agg(F.min(expr).alias("lo"), F.max(expr).alias("hi")).first()

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quote_engine.functions.numeric import format_change, percent_change, round_rate
-from quote_engine.functions.time import NEW_YORK, local_clock_millis, local_date, local_datetime, previous_day_cutoff
+from quote_engine.functions.time import (
+    NEW_YORK,
+    local_clock_millis,
+    local_date,
+    local_datetime,
+    near_clock,
+    previous_day_cutoff,
+)
 from quote_engine.operators.report import conform_changes
 from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, is_valid, tick_record
 from quote_engine.schemas import TABLE_RATE, TICKS
@@ -33,15 +40,22 @@ from quote_engine.sources.keyed_table import KeyedTable
 
 
 def tick_summary(ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """Per ``(currency_pair, window_date)``: ``seen``, ``current`` and ``base``; works on batch and stream."""
+    """Per ``(currency_pair, window_date)``: ``seen``, ``current`` and ``base``; works on batch and stream.
+
+    Only ticks within ``tolerance_ms`` before a UTC time of day at which a
+    cutoff can fall go through the exact time-zone conversion.
+    """
     day = local_date("event_time", tz)
     cutoff = local_clock_millis(day, tz=tz)
-    in_window = is_valid() & F.col("event_time").between(cutoff - F.lit(tolerance_ms), cutoff)
-    window_date = F.when(in_window, day)
-    return ticks.groupBy("currency_pair", window_date.alias("window_date")).agg(
+    exact = F.col("event_time").between(cutoff - F.lit(tolerance_ms), cutoff)
+    # The date is computed in one projection, nested under the cheap guard, so no
+    # common-subexpression hoisting runs the zone conversion on every row.
+    window_date = F.when(near_clock("event_time", tolerance_ms, tz=tz) & is_valid(), F.when(exact, day))
+    staged = ticks.select("currency_pair", "event_id", "event_time", "rate", window_date.alias("window_date"))
+    return staged.groupBy("currency_pair", "window_date").agg(
         F.max("event_time").alias("seen"),
         F.max(F.when(is_valid(), tick_record())).alias("current"),
-        F.max(F.when(in_window, tick_record())).alias("base"),
+        F.max(F.when(F.col("window_date").isNotNull(), tick_record())).alias("base"),
     )
 
 
@@ -95,12 +109,18 @@ class ChangeTableStream:
         self.table = KeyedTable(spark, os.path.join(root, "table"))
         self.rejects = os.path.join(root, "rejects")
         self.checked = os.path.join(root, "checked")
+        self.summaries = os.path.join(root, "summaries")
         self.written = os.path.join(root, "written")
         self.checkpoint = os.path.join(root, "checkpoint")
 
     def firing(self, summary: DataFrame, batch_id: int) -> None:
         """One refresh: report from the summary, rejects out, fitting rows upserted as version ``batch_id + 1``."""
         version = batch_id + 1
+        # The micro-batch's summary is written once: every later step reads these rows
+        # instead of re-running the stateful aggregate.
+        summary_path = f"{self.summaries}/v{version:020d}"
+        summary.write.mode("overwrite").parquet(summary_path)
+        summary = self.spark.read.parquet(summary_path)
         checked = record_checked_report(report_from_summary(summary, cutoff=self.cutoff), f"{self.checked}/v{version:020d}")
         fitting = checked.where("ok").select("ccy_couple", F.col("rate").cast(TABLE_RATE).alias("rate"), "change")
         checked.where(~F.col("ok")).drop("ok").write.mode("overwrite").parquet(f"{self.rejects}/v{version:020d}")
