@@ -17,21 +17,29 @@ def code_points(text: Column | str) -> Column:
     return F.char_length(_col(text))
 
 
-def _nfkc_udf():
+def _canonical_udf():
     # Built inside a function so the UDF is shipped to Python workers by value.
     @pandas_udf("string")
-    def nfkc(values: pd.Series) -> pd.Series:
+    def canonical(values: pd.Series) -> pd.Series:
+        import re
         import unicodedata
 
-        return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+        drop = re.compile(r"[\s/]")
 
-    return nfkc
+        def one(v):
+            if v is None:
+                return None
+            return drop.sub("", unicodedata.normalize("NFKC", v)).upper()
+
+        return values.map(one)
+
+    return canonical
 
 
 def canonical_pair(pair: Column | str) -> Column:
-    """Canonical pair code: NFKC-normalised, all white space and ``/`` removed, upper case.
+    """Canonical pair code: NFKC-normalised, all Unicode white space and ``/`` removed, upper case.
 
-    Spark has no Unicode normalisation function, so NFKC runs in an
+    Spark has no Unicode normalisation function, so this runs in an
     Arrow-batched pandas UDF; callers apply it to distinct spellings only.
     """
-    return F.upper(F.regexp_replace(_nfkc_udf()(_col(pair)), r"[\s/]", ""))
+    return _canonical_udf()(_col(pair))
