@@ -9,6 +9,8 @@ pass and returns one row per pair, so a sketch would save nothing.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +46,14 @@ def active_pairs_per_day(ticks: DataFrame, *, tz: str = NEW_YORK, rsd: float = 0
 
 def tick_heavy_pairs(ticks: DataFrame, *, share: float = 0.01) -> DataFrame:
     """Pairs holding at least ``share`` of all rows with a pair, with their tick counts and shares."""
-    counts = ticks.where(F.col("currency_pair").isNotNull()).groupBy("currency_pair").agg(
-        F.count(F.lit(1)).alias("ticks")
-    )
-    total = counts.agg(F.sum("ticks").alias("n"))
-    joined = counts.crossJoin(F.broadcast(total))
-    return joined.where(F.col("ticks") >= F.lit(share) * F.col("n")).select(
+    with_pair = ticks.where(F.col("currency_pair").isNotNull())
+    total = with_pair.count()
+    counts = with_pair.groupBy("currency_pair").agg(F.count(F.lit(1)).alias("ticks"))
+    # ticks >= share * total, compared in integers so a boundary count is never lost to rounding.
+    ratio = Fraction(share).limit_denominator(1_000_000)
+    threshold = F.col("ticks") * F.lit(ratio.denominator) >= F.lit(ratio.numerator * total)
+    return counts.where(threshold).select(
         "currency_pair",
         F.col("ticks").cast("double").alias("ticks"),
-        (F.col("ticks") / F.col("n")).cast("double").alias("share"),
+        (F.col("ticks") / F.lit(max(total, 1))).cast("double").alias("share"),
     )

@@ -23,6 +23,16 @@ def distinct_rows(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def distinct_rows_by_id(ticks: DataFrame) -> DataFrame:
+    """``distinct_rows`` hash-partitioned by ``event_id``.
+
+    Per-id checks that follow (versions, conflicts) then run in the same
+    partitions: one shuffle of the table instead of two.  Ids have no hot
+    values, so the partitions stay even.
+    """
+    return distinct_rows(ticks.repartition("event_id"))
+
+
 def tick_quality_by_pair(ticks: DataFrame) -> DataFrame:
     """Per pair (NULL pairs as one row): row and id counts, repeats, zero/NULL/negative rates, NULL times, time span."""
     rows = distinct_rows(ticks)
@@ -59,7 +69,7 @@ def tick_quality_by_pair(ticks: DataFrame) -> DataFrame:
 
 def duplicate_event_ids(ticks: DataFrame) -> DataFrame:
     """Ids on two or more rows: copies, distinct versions, whether they conflict, and their rate range."""
-    per_id = distinct_rows(ticks).groupBy("event_id").agg(
+    per_id = distinct_rows_by_id(ticks).groupBy("event_id").agg(
         F.sum("copies").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
         F.min("rate").alias("min_rate"),
@@ -233,7 +243,7 @@ def pair_tick_counts(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
 
 def create_tick_table(ticks: DataFrame) -> DataFrame:
     """The tick table's accepted rows: one per id whose rows all agree, pair at most 10 characters."""
-    rows = distinct_rows(ticks)
+    rows = distinct_rows_by_id(ticks)
     per_id = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"), F.max(F.struct(*TICK_COLUMNS)).alias("t"))
     kept = per_id.where(F.col("versions") == 1).select("t.*")
     return kept.where(F.col("currency_pair").isNull() | (F.char_length("currency_pair") <= MAX_PAIR_CHARS))
@@ -241,7 +251,7 @@ def create_tick_table(ticks: DataFrame) -> DataFrame:
 
 def tick_constraint_violations(ticks: DataFrame) -> DataFrame:
     """Distinct raw rows that break the tick table's contract, one row per reason."""
-    rows = distinct_rows(ticks).drop("copies")
+    rows = distinct_rows_by_id(ticks).drop("copies")
     flagged = rows.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
     reasons = F.array_compact(
         F.array(
