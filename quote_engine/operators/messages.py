@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quote_engine.operators.sequence import global_position, neighbor, range_bucket, running_before
+from quote_engine.operators.sequence import global_position, neighbor, ordered_context, range_bucket
 
 ORDER = ["timestamp", "partition", "offset"]
 DECODED_COLUMNS = ["partition", "offset", "timestamp", "ccy_couple", "rate", "change"]
@@ -138,19 +138,19 @@ def board_history(decoded: DataFrame, bucket: Column | None = None) -> DataFrame
     """Each accepted message with the span it stayed on the board and the change it replaced."""
     bucket = time_bucket(decoded) if bucket is None else bucket
     accepted = change_gate(decoded, bucket)
-    with_prev = neighbor(accepted, ["ccy_couple"], ORDER, ["change"], bucket, name="_prev")
-    with_next = neighbor(with_prev, ["ccy_couple"], ORDER, [], bucket, direction="next", name="_next")
-    numbered = running_before(with_next, ["ccy_couple"], ORDER, F.lit(1), bucket, how="sum", name="_before")
-    return numbered.select(
+    spans = ordered_context(
+        accepted, ["ccy_couple"], ORDER, bucket, previous=["change"], following=[], rank="seq"
+    )
+    return spans.select(
         "partition",
         "offset",
         "ccy_couple",
         "rate",
         "change",
-        F.col("_prev.change").alias("previous_change"),
-        (F.col("_before") + F.lit(1)).cast("bigint").alias("seq"),
+        F.col("prev.change").alias("previous_change"),
+        "seq",
         F.col("timestamp").alias("shown_from"),
-        F.col("_next.timestamp").alias("shown_to"),
+        F.col("next.timestamp").alias("shown_to"),
     )
 
 

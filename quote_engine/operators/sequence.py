@@ -125,3 +125,46 @@ def global_position(df: DataFrame, order: list[str], bucket: Column, name: str =
     )
     within = F.row_number().over(Window.partitionBy(_B).orderBy(*order))
     return b.join(offsets, [_B], "left").withColumn(name, (F.col(_C) + within).cast("bigint")).drop(_B, _C)
+
+
+def ordered_context(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    *,
+    previous: list[str] | None = None,
+    following: list[str] | None = None,
+    rank: str | None = None,
+) -> DataFrame:
+    """Previous row, next row and 1-based rank within the key, from one summary and one window pass.
+
+    Adds struct ``prev`` (``order + previous`` fields of the previous row) when
+    ``previous`` is given, struct ``next`` (``order + following``) when
+    ``following`` is given, and column ``rank`` when named.  Equivalent to
+    ``neighbor`` twice and ``running_before`` once, with one shuffle of the
+    large side instead of three.
+    """
+    prev_rec = F.struct(*[F.col(c) for c in dict.fromkeys(order + (previous or []))])
+    next_rec = F.struct(*[F.col(c) for c in dict.fromkeys(order + (following or []))])
+    b = df.withColumn(_B, bucket)
+    summary = b.groupBy(*keys, _B).agg(
+        F.max(prev_rec).alias("_seq_last"), F.min(next_rec).alias("_seq_first"), F.count(F.lit(1)).alias(_T)
+    )
+    per_key = Window.partitionBy(*keys).orderBy(_B)
+    carry = summary.select(
+        *keys,
+        _B,
+        F.lag("_seq_last").over(per_key).alias("_seq_prev_in"),
+        F.lead("_seq_first").over(per_key).alias("_seq_next_in"),
+        F.coalesce(F.sum(_T).over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_C),
+    )
+    within = Window.partitionBy(*keys, _B).orderBy(*order)
+    out = b.join(carry, keys + [_B], "left")
+    if previous is not None:
+        out = out.withColumn("prev", F.coalesce(F.lag(prev_rec).over(within), F.col("_seq_prev_in")))
+    if following is not None:
+        out = out.withColumn("next", F.coalesce(F.lead(next_rec).over(within), F.col("_seq_next_in")))
+    if rank:
+        out = out.withColumn(rank, (F.row_number().over(within) + F.col(_C)).cast("bigint"))
+    return out.drop(_B, _C, "_seq_prev_in", "_seq_next_in")

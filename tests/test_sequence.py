@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quote_engine.operators.sequence import global_position, neighbor, range_bucket, running_before
+from quote_engine.operators.sequence import global_position, neighbor, ordered_context, range_bucket, running_before
 
 
 def frame(spark, n=3000, seed=7):
@@ -53,3 +53,17 @@ def test_global_position_is_a_dense_rank(spark):
     a = got.select("id", "position").toPandas().sort_values("id").reset_index(drop=True)
     b = want.toPandas().sort_values("id").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_ordered_context_matches_windows(spark):
+    df = frame(spark)
+    got = ordered_context(df, ["k"], ["t", "id"], range_bucket(df, "t", target=16), previous=["v"], following=[], rank="r")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    want = df.select(
+        "id", F.lag("v").over(w).alias("pv"), F.lead("t").over(w).alias("nt"), F.row_number().over(w).alias("r")
+    )
+    a = got.select("id", F.col("prev.v").alias("pv"), F.col("next.t").alias("nt"), "r").toPandas()
+    b = want.toPandas()
+    pd.testing.assert_frame_equal(
+        a.sort_values("id").reset_index(drop=True), b.sort_values("id").reset_index(drop=True), check_dtype=False
+    )
