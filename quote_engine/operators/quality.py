@@ -250,7 +250,7 @@ def create_tick_table(ticks: DataFrame) -> DataFrame:
 
 
 def tick_constraint_violations(ticks: DataFrame) -> DataFrame:
-    """Distinct raw rows that break the tick table's contract, one row per reason."""
+    """Distinct raw rows that break the tick table's rules, one row per reason."""
     rows = distinct_rows_by_id(ticks).drop("copies")
     flagged = rows.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
     reasons = F.array_compact(

@@ -1,4 +1,4 @@
--- Distinct raw rows breaking the tick table's contract, one row per reason.
+-- Distinct raw rows breaking the tick table's rules, one row per reason.
 WITH d AS (SELECT DISTINCT * FROM quote_ticks),
 v AS (SELECT *, count(*) OVER (PARTITION BY event_id) AS versions FROM d)
 SELECT event_id, event_time, currency_pair, rate, 'conflicting_id' AS reason FROM v WHERE versions > 1

@@ -129,7 +129,7 @@ def create_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw rows breaking the tick table's contract, with the reason."""
+    """Distinct raw rows breaking the tick table's rules, with the reason."""
     return quality.tick_constraint_violations(read_ticks(spark, data_dir))
 
 
