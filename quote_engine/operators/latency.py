@@ -55,7 +55,11 @@ def tick_to_board_latency(
         F.col("timestamp").alias("shown_at"),
         F.col("rate").alias("shown_rate"),
     )
-    rows = tick_rows.unionByName(message_rows)
+    # Only ticks whose (pair, rate) some board change shows can be a source: a semi-join on
+    # that key set (a few rows per pair) drops the rest before the shuffle.
+    shown = message_rows.select("pair", "rate_key").distinct()
+    candidates = tick_rows.join(shown, ["pair", "rate_key"], "left_semi")
+    rows = candidates.unionByName(message_rows)
     scanned = running_before(
         rows,
         ["pair", "rate_key"],
