@@ -280,3 +280,30 @@ def replay_change_table(ticks: DataFrame, table: DataFrame, **replay_args) -> Da
         F.when(F.col("w").isNotNull(), F.col("w.change")).otherwise(F.col("old_change")).alias("change"),
         F.col("w.fire_time").alias("last_fire"),
     )
+
+
+def minute_rate_bars(ticks: DataFrame, *, minute_ms: int = 60_000) -> DataFrame:
+    """One-minute OHLC bars per pair from valid quotes.
+
+    ``open`` and ``close`` are the rates of the minute's oldest and newest valid
+    ticks (ordered by event time, then id, then rate), ``high`` and ``low`` its
+    extreme rates, ``ticks`` its distinct valid ids.  One partially aggregated
+    ``groupBy(minute, pair)``: a hot pair spreads over its minutes.
+    """
+    minute = (F.floor(F.col("event_time") / F.lit(minute_ms)) * F.lit(minute_ms)).cast("bigint")
+    bars = _valid_pairs(ticks).groupBy(minute.alias("minute_start"), "currency_pair").agg(
+        F.min(tick_record()).alias("first"),
+        F.max(tick_record()).alias("last"),
+        F.max("rate").alias("high"),
+        F.min("rate").alias("low"),
+        F.count_distinct("event_id").alias("ticks"),
+    )
+    return bars.select(
+        "minute_start",
+        "currency_pair",
+        F.col("first.rate").alias("open"),
+        "high",
+        "low",
+        F.col("last.rate").alias("close"),
+        "ticks",
+    )

@@ -255,3 +255,8 @@ def tick_to_board_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_messages(spark, data_dir)
     bucket = messages.time_bucket(raw)
     return latency.tick_to_board_latency(read_ticks(spark, data_dir), messages.decode_messages(raw), bucket=bucket)
+
+
+def minute_rate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute open, high, low and close of valid quotes per pair."""
+    return history.minute_rate_bars(read_ticks(spark, data_dir))
