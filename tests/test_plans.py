@@ -67,3 +67,17 @@ def test_report_csv_keeps_header_and_text(spark, scratch):
     assert texts == ["ccy_couple,rate,change\n"]
     with pytest.raises(Exception):
         write_report_csv(report, scratch, 1, "currency_pair")
+
+
+@pytest.mark.parametrize("name", ["rate_changes", "daily_cutoff_rates", "pair_tick_counts", "anchor_time"])
+def test_results_do_not_depend_on_session_zone(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = {tuple(r) for r in getattr(queries, name)(spark, data_dir).collect()}
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = {tuple(r) for r in getattr(queries, name)(spark, data_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted and utc
