@@ -144,26 +144,34 @@ class LiveBoard:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.decoded = os.path.join(root, "decoded")
-        self.rejects = os.path.join(root, "rejects")
         self.board = KeyedTable(spark, os.path.join(root, "board"), key="ccy_couple", schema=BOARD_TABLE)
         self.consumer_checkpoint = os.path.join(root, "consumer_checkpoint")
         self.board_checkpoint = os.path.join(root, "board_checkpoint")
 
     def consume(self, topic: DataFrame, *, available_now: bool = False, every: str | None = None) -> StreamingQuery:
-        """Decodes every message: records to ``decoded``, undecodable ones to ``rejects``, offsets checkpointed."""
+        """Decodes every message once per micro-batch, offsets checkpointed.
+
+        Each batch is written once, partitioned by outcome: decoded records
+        under ``decoded/``, undecodable messages (bytes unchanged, with the
+        reason) under ``rejects/``.  A retried batch rewrites only its own
+        folders.
+        """
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            classified = batch.transform(classify_messages)
-            staged = os.path.join(self.root, "classified", f"batch={batch_id:020d}")
-            classified.write.mode("overwrite").parquet(staged)
-            classified = self.spark.read.parquet(staged)
-            classified.where(F.col("reason").isNull()).select(
-                "partition", "offset", "timestamp", "ccy_couple", "rate", "change"
-            ).write.mode("overwrite").parquet(os.path.join(self.decoded, f"batch={batch_id:020d}"))
-            classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason").write.mode(
-                "overwrite"
-            ).parquet(os.path.join(self.rejects, f"batch={batch_id:020d}"))
+            classified = classify_messages(batch).select(
+                F.when(F.col("reason").isNull(), "decoded").otherwise("rejects").alias("outcome"),
+                "partition",
+                "offset",
+                "timestamp",
+                "ccy_couple",
+                "rate",
+                "change",
+                F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+                "reason",
+            )
+            classified.write.mode("overwrite").partitionBy("outcome").parquet(
+                os.path.join(self.root, "messages", f"batch={batch_id:020d}")
+            )
 
         writer = topic.writeStream.option("checkpointLocation", self.consumer_checkpoint).foreachBatch(write)
         return _start(writer, available_now, every)
@@ -196,15 +204,20 @@ class LiveBoard:
         """The board with positions, least recently changed first."""
         return rank_board(self.board.read())
 
+    def _messages(self, outcome: str, schema: str) -> DataFrame:
+        root = os.path.join(self.root, "messages")
+        frame = self.spark.read.schema(schema + ", batch string, outcome string").option("basePath", root)
+        return frame.parquet(root).where(F.col("outcome") == outcome).drop("batch", "outcome")
+
     def read_decoded(self) -> DataFrame:
-        return self.spark.read.schema(
-            "partition int, offset bigint, timestamp timestamp, ccy_couple string, rate double, change string"
-        ).option("basePath", self.decoded).parquet(self.decoded).drop("batch")
+        """Every decoded record, repeats included."""
+        return self._messages(
+            "decoded", "partition int, offset bigint, timestamp timestamp, ccy_couple string, rate double, change string"
+        )
 
     def read_rejects(self) -> DataFrame:
-        return self.spark.read.schema("partition int, offset bigint, value binary, reason string").option(
-            "basePath", self.rejects
-        ).parquet(self.rejects).drop("batch")
+        """Every message that could not be decoded, with its bytes and the reason."""
+        return self._messages("rejects", "partition int, offset bigint, value binary, reason string")
 
 
 def _start(writer, available_now: bool, every: str | None) -> StreamingQuery:
