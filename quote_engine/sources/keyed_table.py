@@ -1,13 +1,16 @@
-"""A keyed table kept current by upserts, stored as Parquet versions with commit markers.
+"""A keyed table kept current by upserts, stored as Parquet versions with a commit pointer.
 
 Plain Parquet has no ``MERGE``, so each upsert writes a complete new version
 folder (anti-join of the current version with the updates, plus the
-updates), then appends one commit row naming that version.  Readers take the
-newest committed version:
+updates), then commits it by rewriting a one-row pointer, then appends the
+version to a history log:
 
-* a firing that fails before its commit leaves the table as it was;
+* a firing that fails before the pointer moves leaves the table as it was;
 * versions are named by the caller (a firing instant or a micro-batch id), so
   a retried firing rewrites the same folder and commits the same version;
+* readers open the pointer, one small file, however many versions exist; the
+  log is read only to find an older version for a retried firing, or while a
+  pointer rewrite is in flight;
 * the new version is read from the files just written, which also cuts the
   lineage of long-running refresh loops.
 
@@ -26,6 +29,7 @@ from pyspark.sql.types import StructType
 from quote_engine.schemas import CHANGES
 
 _COMMITS = "_commits"
+_POINTER = "_current"
 
 
 class KeyedTable:
@@ -40,17 +44,23 @@ class KeyedTable:
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"v{version:020d}")
 
-    def committed_version(self, before: int | None = None) -> int | None:
-        """The newest committed version (optionally only those below ``before``)."""
+    def _read_version(self, folder: str, before: int | None = None) -> int | None:
         try:
-            commits = self.spark.read.schema("version bigint").parquet(os.path.join(self.path, _COMMITS))
+            rows = self.spark.read.schema("version bigint").parquet(os.path.join(self.path, folder))
         except AnalysisException:
             return None
         if before is not None:
-            commits = commits.where(F.col("version") < F.lit(before))
-        row = commits.agg(F.max("version").alias("v")).first()
+            rows = rows.where(F.col("version") < F.lit(before))
+        row = rows.agg(F.max("version").alias("v")).first()
         return None if row is None else row["v"]
 
+    def committed_version(self, before: int | None = None) -> int | None:
+        """The newest committed version (optionally only those below ``before``)."""
+        current = self._read_version(_POINTER)
+        if current is not None and (before is None or current < before):
+            return current
+        return self._read_version(_COMMITS, before)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest committed version, or an empty table when nothing is committed."""
         version = self.committed_version(before)
@@ -59,10 +69,11 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self._version_path(version))
 
     def write_version(self, rows: DataFrame, version: int) -> None:
-        """Writes ``rows`` as ``version`` and commits it."""
+        """Writes ``rows`` as ``version``, moves the pointer to it, and logs it."""
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
-        marker = self.spark.createDataFrame([(version,)], "version bigint")
-        marker.coalesce(1).write.mode("append").parquet(os.path.join(self.path, _COMMITS))
+        marker = self.spark.createDataFrame([(version,)], "version bigint").coalesce(1)
+        marker.write.mode("overwrite").parquet(os.path.join(self.path, _POINTER))
+        marker.write.mode("append").parquet(os.path.join(self.path, _COMMITS))
 
     def initialize(self, rows: DataFrame, version: int = 0) -> None:
         """Commits ``rows`` as the starting version, unless a version is already committed."""
