@@ -20,6 +20,7 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,14 @@ _POINTER = "_current"
 
 
 class KeyedTable:
-    """A table with one row per ``key`` value, upserted in committed versions under ``path``."""
+    """A table with one row per ``key`` value, upserted in committed versions under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "ccy_couple", schema: StructType = CHANGES):
+    ``key`` is a column name or a list of them; keys match NULL-safely.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | list[str] = "ccy_couple", schema: StructType = CHANGES
+    ):
         self.spark = spark
         self.path = path
         self.key = key
@@ -80,21 +86,29 @@ class KeyedTable:
         if self.committed_version() is None:
             self.write_version(rows, version)
 
-    def upsert(self, updates: DataFrame, version: int) -> DataFrame:
-        """Inserts new keys and overwrites known ones; never deletes.  Returns the committed version.
+    def version_path(self, version: int) -> str:
+        """Folder of ``version``; read it directly when the version is known to be committed."""
+        return self._version_path(version)
+
+    def upsert(self, updates: DataFrame, version: int) -> None:
+        """Inserts new keys and overwrites known ones; never deletes.
 
         The base is the newest version below ``version``, so a retried firing
         applies the same updates to the same base.
         """
         base = self.read(before=version)
-        columns = self.schema.fieldNames()
-        fresh = updates.select(*columns)
-        merged = base.join(fresh.select(self.key), self.key, "left_anti").unionByName(fresh)
-        self.write_version(merged, version)
-        return self.read()
+        self.write_version(upsert_rows(base, updates.select(*self.schema.fieldNames()), self.key), version)
+
 
+def upsert_rows(target: DataFrame, updates: DataFrame, key: str | list[str] = "ccy_couple") -> DataFrame:
+    """The upsert as a pure DataFrame: target rows whose key is not updated, plus the updates.
 
-def upsert_rows(target: DataFrame, updates: DataFrame, key: str = "ccy_couple") -> DataFrame:
-    """The upsert as a pure DataFrame: target rows whose key is not updated, plus the updates."""
+    Keys match NULL-safely, so a NULL key value is a key like any other.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     fresh = updates.select(*target.columns)
-    return target.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+    old = target.alias("_old")
+    new = fresh.select(*keys).alias("_new")
+    match = reduce(lambda a, b: a & b, [F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys])
+    kept = old.join(new, match, "left_anti").select(*[F.col(f"_old.{c}") for c in target.columns])
+    return kept.unionByName(fresh)

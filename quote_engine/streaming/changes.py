@@ -36,14 +36,25 @@ from quote_engine.functions.time import (
 from quote_engine.operators.report import conform_changes
 from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, is_valid, tick_record
 from quote_engine.schemas import TABLE_RATE, TICKS
-from quote_engine.sources.keyed_table import KeyedTable
+from quote_engine.sources.keyed_table import KeyedTable, upsert_rows
 
 
-def tick_summary(ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """Per ``(currency_pair, window_date)``: ``seen``, ``current`` and ``base``; works on batch and stream.
+#: How long a day of ticks stays in the stream's state.  A report reads ticks at most
+#: 32 hours before its anchor (the base window ends at 17:00 on the previous local date).
+RETENTION = "3 days"
+RETENTION_MS = 3 * 86_400_000
 
-    Only ticks within ``tolerance_ms`` before a UTC time of day at which a
-    cutoff can fall go through the exact time-zone conversion.
+
+def tick_summary(
+    ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TOLERANCE_MS, retention: str | None = None
+) -> DataFrame:
+    """Per ``(currency_pair, day, window_date)``: ``seen``, ``current`` and ``base``; works on batch and stream.
+
+    ``day`` is the tick's UTC day window and ``window_date`` the cutoff date
+    whose window holds the tick (NULL for most ticks).  With ``retention`` an
+    event-time watermark lets a stream drop days older than that, which no
+    report can read.  Only ticks within ``tolerance_ms`` before a UTC time of
+    day at which a cutoff can fall go through the exact time-zone conversion.
     """
     day = local_date("event_time", tz)
     cutoff = local_clock_millis(day, tz=tz)
@@ -51,8 +62,17 @@ def tick_summary(ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TO
     # The date is computed in one projection, nested under the cheap guard, so no
     # common-subexpression hoisting runs the zone conversion on every row.
     window_date = F.when(near_clock("event_time", tolerance_ms, tz=tz) & is_valid(), F.when(exact, day))
-    staged = ticks.select("currency_pair", "event_id", "event_time", "rate", window_date.alias("window_date"))
-    return staged.groupBy("currency_pair", "window_date").agg(
+    staged = ticks.where(F.col("event_time").isNotNull()).select(
+        "currency_pair",
+        "event_id",
+        "event_time",
+        "rate",
+        window_date.alias("window_date"),
+        F.timestamp_millis("event_time").alias("event_ts"),
+    )
+    if retention:
+        staged = staged.withWatermark("event_ts", retention)
+    return staged.groupBy("currency_pair", F.window("event_ts", "1 day").alias("day"), "window_date").agg(
         F.max("event_time").alias("seen"),
         F.max(F.when(is_valid(), tick_record())).alias("current"),
         F.max(F.when(F.col("window_date").isNotNull(), tick_record())).alias("base"),
@@ -60,7 +80,12 @@ def tick_summary(ticks: DataFrame, *, tz: str = NEW_YORK, tolerance_ms: int = TO
 
 
 def report_from_summary(
-    summary: DataFrame, *, tz: str = NEW_YORK, horizon_ms: int = HORIZON_MS, cutoff: int | None = None
+    summary: DataFrame,
+    *,
+    tz: str = NEW_YORK,
+    horizon_ms: int = HORIZON_MS,
+    cutoff: int | None = None,
+    anchor: int | None = None,
 ) -> DataFrame:
     """The rate change report from a tick summary (one row per pair and window date).
 
@@ -68,8 +93,9 @@ def report_from_summary(
     the local date before the anchor's.
     """
     spark = summary.sparkSession
-    row = summary.agg(F.max("seen").alias("a")).first()
-    anchor = None if row is None else row["a"]
+    if anchor is None:
+        row = summary.agg(F.max("seen").alias("a")).first()
+        anchor = None if row is None else row["a"]
     if anchor is None:
         return spark.createDataFrame([], "ccy_couple string, rate decimal(16,5), change string")
     if cutoff is None:
@@ -99,13 +125,26 @@ def record_checked_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.parquet(path)
 
 
+SUMMARY_KEY = ["currency_pair", "day", "window_date"]
+
+
 class ChangeTableStream:
-    """Folders of one change-table stream: the table, its rejects, each firing's written rows, the checkpoint."""
+    """One change-table stream: the table, its summary, rejects, each firing's written rows and the checkpoint.
 
-    def __init__(self, spark: SparkSession, root: str, *, cutoff: int | None = None):
+    The streaming aggregate runs in update mode with a watermark, so Spark
+    keeps state only for recent days and emits only the groups a micro-batch
+    changed.  Each firing merges those into a summary table (bounded by pairs
+    times retained days), drops days older than the retention, and builds the
+    report from it.  Summary values are maxima, so merging is order-free.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, cutoff: int | None = None, retention: str = RETENTION,
+                 retention_ms: int = RETENTION_MS):
         self.spark = spark
         self.root = root
         self.cutoff = cutoff
+        self.retention = retention
+        self.retention_ms = retention_ms
         self.table = KeyedTable(spark, os.path.join(root, "table"))
         self.rejects = os.path.join(root, "rejects")
         self.checked = os.path.join(root, "checked")
@@ -113,15 +152,26 @@ class ChangeTableStream:
         self.written = os.path.join(root, "written")
         self.checkpoint = os.path.join(root, "checkpoint")
 
-    def firing(self, summary: DataFrame, batch_id: int) -> None:
-        """One refresh: report from the summary, rejects out, fitting rows upserted as version ``batch_id + 1``."""
+    def firing(self, changed: DataFrame, batch_id: int) -> None:
+        """One refresh: merge changed groups, report, rejects out, fitting rows upserted as ``batch_id + 1``."""
         version = batch_id + 1
-        # The micro-batch's summary is written once: every later step reads these rows
-        # instead of re-running the stateful aggregate.
-        summary_path = f"{self.summaries}/v{version:020d}"
-        summary.write.mode("overwrite").parquet(summary_path)
-        summary = self.spark.read.parquet(summary_path)
-        checked = record_checked_report(report_from_summary(summary, cutoff=self.cutoff), f"{self.checked}/v{version:020d}")
+        # The changed groups are written once, so the stateful batch runs once.
+        staged = os.path.join(self.root, "changed", f"v{version:020d}")
+        changed.write.mode("overwrite").parquet(staged)
+        changed = self.spark.read.parquet(staged)
+        if changed.isEmpty():
+            # A batch that only moved the watermark changes no group, so the report is unchanged.
+            return
+        store = KeyedTable(self.spark, self.summaries, key=SUMMARY_KEY, schema=changed.schema)
+        merged = upsert_rows(store.read(before=version), changed, SUMMARY_KEY)
+        row = merged.agg(F.max("seen").alias("a")).first()
+        anchor = None if row is None else row["a"]
+        if anchor is not None:
+            merged = merged.where(F.col("day.end") >= F.timestamp_millis(F.lit(anchor - self.retention_ms)))
+        store.write_version(merged, version)
+        summary = self.spark.read.parquet(store.version_path(version))
+        report = report_from_summary(summary, cutoff=self.cutoff, anchor=anchor)
+        checked = record_checked_report(report, f"{self.checked}/v{version:020d}")
         fitting = checked.where("ok").select("ccy_couple", F.col("rate").cast(TABLE_RATE).alias("rate"), "change")
         checked.where(~F.col("ok")).drop("ok").write.mode("overwrite").parquet(f"{self.rejects}/v{version:020d}")
         fitting.write.mode("overwrite").parquet(f"{self.written}/v{version:020d}")
@@ -135,8 +185,8 @@ class ChangeTableStream:
         if start_table is not None:
             self.table.initialize(start_table, 0)
         writer = (
-            tick_summary(ticks)
-            .writeStream.outputMode("complete")
+            tick_summary(ticks, retention=self.retention)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.firing)
         )
@@ -146,6 +196,13 @@ class ChangeTableStream:
             writer = writer.trigger(processingTime=every)
         return writer.start()
 
+    def read_summary(self) -> DataFrame | None:
+        """The newest per-pair, per-day summary the stream keeps, or ``None`` before the first firing."""
+        version = KeyedTable(self.spark, self.summaries, key=SUMMARY_KEY).committed_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(os.path.join(self.summaries, f"v{version:020d}"))
+
     def last_written(self) -> DataFrame:
         """The rows written by the newest firing."""
         version = self.table.committed_version()

@@ -91,3 +91,23 @@ def test_change_stream_keeps_pairs_that_went_quiet(spark, scratch):
     full = {(r["ccy_couple"], r["rate"], r["change"]) for r in report.rate_changes(edge_ticks(spark), cutoff=CUTOFF).collect()}
     assert {tuple(r) for r in job.last_written().collect()} == full
     assert "STALEP" in {r["ccy_couple"] for r in job.table.read().collect()}
+
+
+def test_change_stream_forgets_old_days(spark, scratch):
+    from fixtures import ANCHOR
+
+    source = os.path.join(scratch, "ticks")
+    job = ChangeTableStream(spark, os.path.join(scratch, "job"), cutoff=CUTOFF)
+    week = 7 * 86_400_000
+    # Made-up ticks a week before the fixture, then the fixture itself.
+    old = spark.createDataFrame(
+        [(900, ANCHOR - week, "OLDONE", Decimal("1.5")), (901, ANCHOR - week, "CUTOFF", Decimal("7.0"))], TICKS
+    )
+    old.write.mode("append").parquet(source)
+    job.start(read_tick_stream(spark, source), available_now=True).awaitTermination()
+    edge_ticks(spark).write.mode("append").parquet(source)
+    job.start(read_tick_stream(spark, source), available_now=True).awaitTermination()
+    kept = {r["currency_pair"] for r in job.read_summary().collect()}
+    assert "OLDONE" not in kept and "CUTOFF" in kept
+    want = {tuple(r) for r in report.rate_changes(edge_ticks(spark).unionByName(old), cutoff=CUTOFF).collect()}
+    assert {tuple(r) for r in job.last_written().collect()} == want
