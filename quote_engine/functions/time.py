@@ -68,6 +68,16 @@ def local_datetime(ms: int, tz: str = NEW_YORK) -> _dt.datetime:
     return utc.astimezone(ZoneInfo(tz)).replace(tzinfo=None)
 
 
+def local_millis(wall: _dt.datetime, tz: str = NEW_YORK) -> int:
+    """Epoch milliseconds of a naive local wall-clock time in ``tz``; raises when it is ambiguous or skipped."""
+    zone = ZoneInfo(tz)
+    first, second = wall.replace(tzinfo=zone, fold=0), wall.replace(tzinfo=zone, fold=1)
+    if first.utcoffset() != second.utcoffset():
+        raise ValueError(f"{wall} is ambiguous or skipped in {tz}")
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    return (first - epoch) // _dt.timedelta(milliseconds=1)
+
+
 def clock_millis(day: _dt.date, hour: int = CUTOFF_HOUR, tz: str = NEW_YORK) -> int:
     """Epoch milliseconds of ``hour``:00 local time in ``tz`` on ``day``.
 

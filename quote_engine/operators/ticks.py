@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quote_engine.functions.time import NEW_YORK, local_datetime, previous_day_cutoff
+from quote_engine.functions.time import NEW_YORK, local_datetime, local_millis, previous_day_cutoff
 
 #: Default activity horizon and cutoff tolerance, in milliseconds.
 HORIZON_MS = 30_000
@@ -32,6 +32,25 @@ def valid_quotes(ticks: DataFrame, rate: str = "rate") -> DataFrame:
     return ticks.where(is_valid(rate))
 
 
+def active_ticks(ticks: DataFrame, *, horizon_ms: int = HORIZON_MS, anchor: int | None = None) -> DataFrame:
+    """Ticks at or after the anchor minus ``horizon_ms`` (a range predicate the scan can use)."""
+    if anchor is None:
+        anchor = anchor_millis(ticks)
+    if anchor is None:
+        return ticks.limit(0)
+    return ticks.where(F.col("event_time") >= F.lit(anchor - horizon_ms))
+
+
+def cutoff_window_ticks(ticks: DataFrame, start, end, tz: str = NEW_YORK) -> DataFrame:
+    """Ticks whose local time in ``tz`` lies in ``[start, end]`` (naive datetimes), both ends included.
+
+    The bounds are converted to epoch milliseconds once, so the filter is a
+    plain range on ``event_time`` rather than a function of every row.
+    """
+    lo, hi = local_millis(start, tz), local_millis(end, tz)
+    return ticks.where(F.col("event_time").between(F.lit(lo), F.lit(hi)))
+
+
 def tick_record(time: str = "event_time", ident: str = "event_id", rate: str = "rate") -> Column:
     """Struct whose ordering is the engine's "newest" ordering."""
     return F.struct(F.col(time).alias("event_time"), F.col(ident).alias("event_id"), F.col(rate).alias("rate"))

@@ -42,3 +42,18 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_csv_lines")
+
+
+def scan_snapshot(
+    spark: SparkSession, source: str, *, jdbc_url: str | None = None, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Every row of a change table: a database table through JDBC, a Parquet path, or a catalog table.
+
+    With ``jdbc_url`` the table is read with Spark's JDBC source (untested
+    here: no database driver is installed).
+    """
+    if jdbc_url:
+        return spark.read.jdbc(jdbc_url, source, properties=properties or {})
+    if "/" in source or ":" in source:
+        return spark.read.schema(CHANGES).parquet(source)
+    return spark.table(source)

@@ -85,7 +85,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def read_tick_files(spark: SparkSession, folder: str) -> DataFrame:
     """Reads every tick CSV file under ``folder`` as lines (batch)."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return file_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
 
 
@@ -96,3 +96,8 @@ def stream_tick_files(spark: SparkSession, folder: str, max_files_per_trigger: i
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder)
     return file_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
+
+
+def load_ticks_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Loads every tick CSV file under ``path``: typed ticks and rejected lines (with file, line number, reason)."""
+    return load_tick_lines(read_tick_files(spark, path))

@@ -75,3 +75,11 @@ def test_conform_reasons(spark):
         "AC": (False, "change_too_long"),
         "AD": (True, None),
     }
+
+
+def test_window_filters(spark):
+    t = edge_ticks(spark)
+    assert sorted(r["event_id"] for r in ticks.active_ticks(t, anchor=ANCHOR).collect()) == list(range(12, 22))
+    start, end = dt.datetime(2024, 3, 5, 16, 59, 30), dt.datetime(2024, 3, 5, 17, 0, 0)
+    got = sorted(r["event_id"] for r in ticks.cutoff_window_ticks(t, start, end).collect())
+    assert got == [2, 3, 5, 6, 7, 8, 9, 10]

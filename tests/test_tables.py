@@ -111,3 +111,18 @@ def test_change_stream_forgets_old_days(spark, scratch):
     assert "OLDONE" not in kept and "CUTOFF" in kept
     want = {tuple(r) for r in report.rate_changes(edge_ticks(spark).unionByName(old), cutoff=CUTOFF).collect()}
     assert {tuple(r) for r in job.last_written().collect()} == want
+
+
+def test_tick_table_layout_and_snapshot(spark, scratch, data_root):
+    from quote_engine.operators.quality import create_tick_table
+    from quote_engine.sources.tables import scan_snapshot
+    from quote_engine.sources.tick_table import read_tick_table, write_tick_table
+
+    ticks = spark.read.schema(TICKS).parquet(os.path.join(data_root, "odd", "quote_ticks.parquet"))
+    path, quarantine = os.path.join(scratch, "ticks"), os.path.join(scratch, "quarantine")
+    write_tick_table(ticks, path, quarantine, files=4)
+    assert {tuple(r) for r in read_tick_table(spark, path).collect()} == {tuple(r) for r in create_tick_table(ticks).collect()}
+    assert any(name.startswith("event_date=") for name in os.listdir(path))
+    assert spark.read.parquet(quarantine).count() > 0
+    changes = os.path.join(data_root, "odd", "pair_changes.parquet")
+    assert scan_snapshot(spark, changes).count() == spark.read.parquet(changes).count()

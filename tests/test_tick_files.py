@@ -71,3 +71,13 @@ def test_file_stream_matches_batch_load(spark, scratch):
     assert {tuple(r) for r in table.read().collect()} == {tuple(r) for r in batch.collect()}
     assert {r["line_no"] for r in table.file_rejects().collect()} >= {4, 5, 6, 7, 8, 9}
     assert {r["event_id"] for r in table.conflicting_ids().collect()} == {9}
+
+
+def test_load_ticks_csv_from_folder(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    _write_files(folder, LINES)
+    loaded, rejects = tick_files.load_ticks_csv(spark, folder)
+    batch, _ = tick_files.load_tick_lines(spark.createDataFrame(LINES, CSV_LINES))
+    assert {tuple(r) for r in loaded.collect()} == {tuple(r) for r in batch.collect()}
+    assert rejects.count() == 9
