@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quote_engine.functions.text import canonical_pair
 from quote_engine.functions.time import NEW_YORK, local_date
-from quote_engine.operators.sequence import neighbor, range_bucket, running_before
+from quote_engine.operators.sequence import neighbor, ordered_context, range_bucket, running_before
 from quote_engine.operators.ticks import is_valid
 from quote_engine.schemas import MAX_PAIR_CHARS
 
@@ -105,19 +105,25 @@ def pair_code_audit(ticks: DataFrame) -> DataFrame:
 def late_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks that arrived (by id order) after a newer tick of the same pair, and by how much.
 
-    Copies of an id count once, at their smallest event time.  The running
-    maximum of event time over smaller ids is computed per id-range bucket.
+    Each row gets the largest event time among the pair's rows with a smaller
+    id (a range frame on the id, so copies of the id itself are left out),
+    from one id-bucketed scan.  Copies of an id count once, at their smallest
+    event time; the copy with that time is flagged whenever any copy is, so
+    only flagged rows are grouped by id.
     """
-    rows = ticks.where(F.col("event_time").isNotNull() & F.col("currency_pair").isNotNull())
-    per_id = rows.groupBy("currency_pair", "event_id").agg(
-        F.min("event_time").alias("event_time"), F.max("event_time").alias("latest_time")
+    rows = ticks.where(F.col("event_time").isNotNull() & F.col("currency_pair").isNotNull()).select(
+        "currency_pair", "event_id", "event_time"
     )
     bucket = range_bucket(ticks, "event_id")
     scanned = running_before(
-        per_id, ["currency_pair"], ["event_id"], F.col("latest_time"), bucket, how="max", name="newer_time"
+        rows, ["currency_pair"], ["event_id"], F.col("event_time"), bucket,
+        how="max", name="newer_time", strictly_smaller=True,
     )
     late = scanned.where(F.col("newer_time") > F.col("event_time"))
-    return late.select(
+    per_id = late.groupBy("event_id", "currency_pair").agg(
+        F.min("event_time").alias("event_time"), F.max("newer_time").alias("newer_time")
+    )
+    return per_id.select(
         "event_id",
         "currency_pair",
         "event_time",
@@ -178,26 +184,27 @@ def rate_spikes(ticks: DataFrame) -> DataFrame:
 def zero_quote_runs(ticks: DataFrame, *, min_run: int = 2) -> DataFrame:
     """Maximal runs of consecutive zero quotes per pair, with the rate the pair resumed at.
 
-    Each row is labelled with the number of non-zero rows before it.  Zero rows
-    sharing a label form one run, and the only non-zero row with that label is
-    the row that ends the run, so one ``groupBy(pair, label)`` yields the run's
-    length, bounds and resume rate.
+    One time-bucketed scan labels each row with the number of non-zero rows
+    before it and fetches the previous row's rate.  Zero rows sharing a label
+    form one run, and the non-zero row with that label, the one right after a
+    zero, ends it.  Only zero rows and those run-ending rows (a few percent of
+    the ticks) go through the final ``groupBy(pair, label)``.
     """
     rows = distinct_rows(
         ticks.where(F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull() & F.col("rate").isNotNull())
     ).drop("copies")
     bucket = range_bucket(ticks, "event_time")
-    labelled = running_before(
+    scanned = ordered_context(
         rows,
         ["currency_pair"],
         ["event_time", "event_id", "rate"],
-        F.when(F.col("rate") != 0, F.lit(1)).otherwise(F.lit(0)),
         bucket,
-        how="sum",
-        name="label",
+        previous=[],
+        count_before=("label", F.col("rate") != 0),
     )
     zero = F.col("rate") == 0
-    runs = labelled.groupBy("currency_pair", "label").agg(
+    kept = scanned.where(zero | (F.col("prev.rate") == 0))
+    runs = kept.groupBy("currency_pair", "label").agg(
         F.count(F.when(zero, F.lit(1))).alias("zero_ticks"),
         F.min(F.when(zero, F.col("event_time"))).alias("run_start"),
         F.max(F.when(zero, F.col("event_time"))).alias("run_end"),

@@ -87,10 +87,13 @@ def running_before(
     *,
     how: str = "sum",
     name: str = "before",
+    strictly_smaller: bool = False,
 ) -> DataFrame:
     """Adds ``name``: the sum (or max) of ``value`` over the key's rows strictly before each row.
 
-    A sum starts at 0; a max is NULL when nothing comes before.
+    A sum starts at 0; a max is NULL when nothing comes before.  With
+    ``strictly_smaller`` (one numeric order column) rows tied with the current
+    one on that column are left out too, and ties must share a bucket.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
@@ -99,9 +102,14 @@ def running_before(
     totals = b.groupBy(*keys, _B).agg(agg(_E).alias(_T))
     prior = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry_in = totals.select(*keys, _B, agg(_T).over(prior).alias(_C))
-    within = agg(_E).over(
-        Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    frame = Window.partitionBy(*keys, _B).orderBy(*order)
+    if strictly_smaller:
+        if len(order) != 1:
+            raise ValueError("strictly_smaller needs a single order column")
+        frame = frame.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        frame = frame.rowsBetween(Window.unboundedPreceding, -1)
+    within = agg(_E).over(frame)
     if how == "sum":
         combined = F.coalesce(within, F.lit(0)) + F.coalesce(F.col(_C), F.lit(0))
     else:
@@ -136,28 +144,35 @@ def ordered_context(
     previous: list[str] | None = None,
     following: list[str] | None = None,
     rank: str | None = None,
+    count_before: tuple[str, Column] | None = None,
 ) -> DataFrame:
-    """Previous row, next row and 1-based rank within the key, from one summary and one window pass.
+    """Previous row, next row, rank and a conditional running count within the key, in one pass.
 
     Adds struct ``prev`` (``order + previous`` fields of the previous row) when
     ``previous`` is given, struct ``next`` (``order + following``) when
-    ``following`` is given, and column ``rank`` when named.  Equivalent to
-    ``neighbor`` twice and ``running_before`` once, with one shuffle of the
-    large side instead of three.
+    ``following`` is given, column ``rank`` (1-based) when named, and, for
+    ``count_before=(name, condition)``, the number of earlier rows of the key
+    where ``condition`` holds.  Equivalent to several ``neighbor`` and
+    ``running_before`` calls, with one shuffle of the large side.
     """
     prev_rec = F.struct(*[F.col(c) for c in dict.fromkeys(order + (previous or []))])
     next_rec = F.struct(*[F.col(c) for c in dict.fromkeys(order + (following or []))])
-    b = df.withColumn(_B, bucket)
+    b = df.withColumn(_B, bucket).withColumn("_seq_hit", (count_before[1] if count_before else F.lit(False)).cast("int"))
     summary = b.groupBy(*keys, _B).agg(
-        F.max(prev_rec).alias("_seq_last"), F.min(next_rec).alias("_seq_first"), F.count(F.lit(1)).alias(_T)
+        F.max(prev_rec).alias("_seq_last"),
+        F.min(next_rec).alias("_seq_first"),
+        F.count(F.lit(1)).alias(_T),
+        F.sum("_seq_hit").alias("_seq_hits"),
     )
     per_key = Window.partitionBy(*keys).orderBy(_B)
+    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,
         _B,
         F.lag("_seq_last").over(per_key).alias("_seq_prev_in"),
         F.lead("_seq_first").over(per_key).alias("_seq_next_in"),
-        F.coalesce(F.sum(_T).over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_C),
+        F.coalesce(F.sum(_T).over(earlier), F.lit(0)).alias(_C),
+        F.coalesce(F.sum("_seq_hits").over(earlier), F.lit(0)).alias("_seq_hits_in"),
     )
     within = Window.partitionBy(*keys, _B).orderBy(*order)
     out = b.join(carry, keys + [_B], "left")
@@ -167,4 +182,7 @@ def ordered_context(
         out = out.withColumn("next", F.coalesce(F.lead(next_rec).over(within), F.col("_seq_next_in")))
     if rank:
         out = out.withColumn(rank, (F.row_number().over(within) + F.col(_C)).cast("bigint"))
-    return out.drop(_B, _C, "_seq_prev_in", "_seq_next_in")
+    if count_before:
+        hits = F.coalesce(F.sum("_seq_hit").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        out = out.withColumn(count_before[0], (hits + F.col("_seq_hits_in")).cast("bigint"))
+    return out.drop(_B, _C, "_seq_prev_in", "_seq_next_in", "_seq_hit", "_seq_hits_in")

@@ -12,5 +12,5 @@ g AS (
     SELECT *, i - row_number() OVER (PARTITION BY currency_pair, rate = 0 ORDER BY i) AS grp FROM o
 )
 SELECT currency_pair, min(event_time) AS run_start, max(event_time) AS run_end, count(*) AS zero_ticks,
-       arg_max(next_rate, i) AS resume_rate
+       (array_agg(next_rate ORDER BY i DESC))[1] AS resume_rate
 FROM g WHERE rate = 0 GROUP BY currency_pair, grp HAVING count(*) >= 2

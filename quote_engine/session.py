@@ -11,11 +11,11 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Streaming checkpoints, staged tables and lineage cuts live under it, so a
-    lost executor or a restarted job finds them again.  Raises when unset: a
-    machine-local temporary folder would not survive on a cluster.
+    lost executor or a restarted job finds them again.  Raises when neither is
+    set: a machine-local temporary folder would not survive on a cluster.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
