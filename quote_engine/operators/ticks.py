@@ -37,7 +37,7 @@ def active_ticks(ticks: DataFrame, *, horizon_ms: int = HORIZON_MS, anchor: int
     if anchor is None:
         anchor = anchor_millis(ticks)
     if anchor is None:
-        return ticks.limit(0)
+        return ticks.where(F.lit(False))
     return ticks.where(F.col("event_time") >= F.lit(anchor - horizon_ms))
 
 
@@ -193,4 +193,4 @@ def latest_valid_rates(ticks: DataFrame) -> DataFrame:
 
 
 def _empty_ticks(ticks: DataFrame) -> DataFrame:
-    return ticks.select("currency_pair", "event_id", "event_time", "rate").limit(0)
+    return ticks.select("currency_pair", "event_id", "event_time", "rate").where(F.lit(False))
