@@ -126,3 +126,21 @@ def test_tick_table_layout_and_snapshot(spark, scratch, data_root):
     assert spark.read.parquet(quarantine).count() > 0
     changes = os.path.join(data_root, "odd", "pair_changes.parquet")
     assert scan_snapshot(spark, changes).count() == spark.read.parquet(changes).count()
+
+
+def test_tick_stream_rejects_ids_conflicting_across_batches(spark, scratch):
+    from quote_engine.streaming.ticks import TickTable, stream_ticks_to_table
+
+    source = os.path.join(scratch, "ticks")
+    table = TickTable(spark, os.path.join(scratch, "table"))
+    # Made-up ticks: id 1 is re-delivered identically, id 2 comes back later with another rate.
+    first = [(1, 1000, "EURUSD", Decimal("1.1")), (2, 1001, "GBPUSD", Decimal("1.2")), (3, 1002, "ABCDEFGHIJKL", Decimal("1"))]
+    later = [(1, 1000, "EURUSD", Decimal("1.1")), (2, 1001, "GBPUSD", Decimal("1.25")), (4, 1003, None, None)]
+    spark.createDataFrame(first, TICKS).write.mode("append").parquet(source)
+    stream_ticks_to_table(read_tick_stream(spark, source), table, available_now=True).awaitTermination()
+    assert sorted(r["event_id"] for r in table.read().collect()) == [1, 2]
+    spark.createDataFrame(later, TICKS).write.mode("append").parquet(source)
+    stream_ticks_to_table(read_tick_stream(spark, source), table, available_now=True).awaitTermination()
+    assert sorted(r["event_id"] for r in table.read().collect()) == [1, 4]
+    reasons = {(r["event_id"], r["reason"]) for r in table.quarantine().collect()}
+    assert reasons == {(2, "conflicting_id"), (3, "pair_too_long")}
