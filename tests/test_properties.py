@@ -53,3 +53,29 @@ def test_gate_equals_sequential_fold(spark):
     decoded = messages.decode_messages(topic)
     got = sorted((r["partition"], r["offset"]) for r in messages.change_gate(decoded).collect())
     assert got == sequential_gate(rows)
+
+
+def test_streamed_board_equals_batch_board_under_disorder(spark, scratch):
+    from quote_engine.sources.topics import read_topic_stream
+    from quote_engine.streaming.board import LiveBoard
+
+    rnd = random.Random(23)
+    start = dt.datetime(2025, 3, 11, 18, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for part in range(2):
+        for off in range(150):
+            # Made-up messages whose timestamps run up to a second out of order within a partition.
+            ts = start + dt.timedelta(milliseconds=off * 200 + rnd.randint(-1000, 1000))
+            pair = rnd.choice(["AAABBB", "CCCDDD"])
+            change = rnd.choice(["0.100%", "0.200%", "0.300%"])
+            value = json.dumps({"ccy_couple": pair, "rate": 1.0, "change": change}).encode()
+            rows.append((pair.encode(), bytearray(value), "t", part, off, ts))
+    topic = os.path.join(scratch, "topic")
+    for i in range(0, 150, 25):  # arrival order: offsets in chunks, each chunk a file
+        chunk = [r for r in rows if i <= r[4] < i + 25]
+        spark.createDataFrame(chunk, MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+    board = LiveBoard(spark, os.path.join(scratch, "board"))
+    board.gate(read_topic_stream(spark, topic, max_files_per_trigger=1), available_now=True).awaitTermination()
+    streamed = [tuple(r) for r in board.read_board().orderBy("position").collect()]
+    batch = messages.current_board(messages.decode_messages(spark.createDataFrame(rows, MESSAGES)))
+    assert streamed == [tuple(r) for r in batch.orderBy("position").collect()]
