@@ -10,7 +10,7 @@ load once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quote_engine.schemas import MAX_PAIR_CHARS, TICK_RATE
@@ -55,21 +55,24 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_blank", "_n")
 
 
-def resolve_loaded(parsed: DataFrame) -> DataFrame:
-    """Adds ``reason = 'conflicting_id'`` to loadable lines whose id has another, different loadable line."""
-    versions = F.size(F.collect_set(F.struct(*TICK_COLUMNS)).over(Window.partitionBy("event_id")))
-    loadable = parsed.where(F.col("reason").isNull()).withColumn("_versions", versions)
-    resolved = loadable.withColumn(
-        "reason", F.when(F.col("_versions") > 1, F.lit("conflicting_id"))
-    ).drop("_versions")
-    return resolved.unionByName(parsed.where(F.col("reason").isNotNull()))
-
-
 def load_tick_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed ticks (one row per loadable id) and rejected lines with their reason."""
-    resolved = resolve_loaded(parse_tick_lines(lines))
-    ticks = resolved.where(F.col("reason").isNull()).select(*TICK_COLUMNS).dropDuplicates(["event_id"])
-    rejects = resolved.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    """Typed ticks (one row per loadable id) and rejected lines with their reason.
+
+    An id loads when all its loadable lines agree, which is when the smallest
+    and largest of its full rows are equal: one partially aggregated
+    ``groupBy(event_id)``.  Lines of ids that disagree join the rejects as
+    ``conflicting_id``; that side output is only computed when read.
+    """
+    parsed = parse_tick_lines(lines)
+    loadable = parsed.where(F.col("reason").isNull())
+    row = F.struct(*TICK_COLUMNS)
+    per_id = loadable.groupBy("event_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    ticks = per_id.where(F.col("lo") == F.col("hi")).select("lo.*")
+    conflicting = per_id.where(F.col("lo") != F.col("hi")).select("event_id")
+    clashes = loadable.join(conflicting, "event_id", "left_semi").withColumn("reason", F.lit("conflicting_id"))
+    rejects = parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).unionByName(
+        clashes.select(*REJECT_COLUMNS)
+    )
     return ticks, rejects
 
 
