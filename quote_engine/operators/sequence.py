@@ -7,8 +7,9 @@ decreases along the order, such as a time range), run the window inside
 ``(key, bucket)``, and stitch bucket boundaries from a per-bucket summary:
 
 * the summary is a ``groupBy(key, bucket)`` with partial aggregation;
-* the window over the summary holds one row per bucket of a key, which is
-  bounded by the number of buckets, not by the data volume;
+* the window over the summary holds one row per bucket of a key, and the
+  bucket count grows only with the data (one bucket per million rows, at
+  least 16,384), never with one key's share of it;
 * the summary is joined back on ``(key, bucket)``, the same keys the final
   window partitions by, so the large side is shuffled once.
 
@@ -26,23 +27,29 @@ _E = "_seq_edge"
 _C = "_seq_carry"
 _T = "_seq_total"
 
-#: Default number of range buckets a key's order is split into.
+#: Smallest number of range buckets a key's order is split into.
 TARGET_BUCKETS = 1 << 14
+#: Rows per bucket, over all keys, beyond which the bucket count grows with the data.
+ROWS_PER_BUCKET = 1_000_000
 
 
-def range_bucket(df: DataFrame, column: str | Column, target: int = TARGET_BUCKETS) -> Column:
+def range_bucket(df: DataFrame, column: str | Column, target: int | None = None) -> Column:
     """A bucket number for a numeric ordering column: ``floor((x - lo) / width)``.
 
-    ``lo`` and ``width`` come from one min/max aggregate, so a key never has
-    more than ``target + 1`` buckets however long the history is.  Pass the
-    raw source rather than a derived frame: the bounds stay valid for every
-    frame derived from it, and the pass reads one column instead of
-    re-running upstream shuffles.
+    ``lo``, ``width`` and the row count come from one aggregate.  Without a
+    ``target`` the bucket count is ``max(TARGET_BUCKETS, rows / ROWS_PER_BUCKET)``,
+    so evenly spread rows put at most about a million rows, of all keys
+    together, in a bucket, and a key's per-bucket summary has at most one row
+    per million input rows.  Pass the raw source rather than a derived frame:
+    the bounds stay valid for every frame derived from it, and the pass reads
+    one column instead of re-running upstream shuffles.
     """
     expr = F.col(column) if isinstance(column, str) else column
-    row = df.agg(F.min(expr).alias("lo"), F.max(expr).alias("hi")).first()
+    row = df.agg(F.min(expr).alias("lo"), F.max(expr).alias("hi"), F.count(expr).alias("n")).first()
     lo = row["lo"] if row and row["lo"] is not None else 0
     hi = row["hi"] if row and row["hi"] is not None else 0
+    if target is None:
+        target = max(TARGET_BUCKETS, (row["n"] if row else 0) // ROWS_PER_BUCKET)
     width = max(1, (int(hi) - int(lo)) // target + 1)
     return F.floor((expr - F.lit(int(lo))) / F.lit(width)).cast("bigint")
 
