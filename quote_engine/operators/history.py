@@ -270,7 +270,7 @@ def replay_change_table(ticks: DataFrame, table: DataFrame, **replay_args) -> Da
     Upserts never delete and the last write of a pair wins, so the final table
     is each pair's fitting row from its last firing, else its stored row.
     """
-    fitting = conform_changes(replay_changes(ticks, **replay_args)).where("ok")
+    fitting = conform_changes(replay_changes(ticks, **replay_args), min_pair_chars=1).where("ok")
     last = fitting.groupBy("ccy_couple").agg(F.max(F.struct("fire_time", "rate", "change")).alias("w"))
     stored = table.select("ccy_couple", F.col("rate").alias("old_rate"), F.col("change").alias("old_change"))
     merged = stored.join(last, "ccy_couple", "full_outer")

@@ -99,16 +99,18 @@ def conform_changes(
     max_pair_chars: int = MAX_PAIR_CHARS,
     max_rate: int = MAX_TABLE_RATE,
     max_change_chars: int = MAX_CHANGE_CHARS,
+    min_pair_chars: int = 0,
 ) -> DataFrame:
     """Checks report rows against the change table's limits.
 
     Adds ``ok`` and ``reason``: the first failed check of ``pair_too_long``,
-    ``rate_too_large`` and ``change_too_long``, NULL when the row fits.  A pair
-    of zero characters also fails the first check.
+    ``pair_empty`` (fewer than ``min_pair_chars`` characters; upserts use 1),
+    ``rate_too_large`` and ``change_too_long``, NULL when the row fits.
     """
     pair_len = F.char_length("ccy_couple")
     reason = (
-        F.when((pair_len > max_pair_chars) | (pair_len < 1), "pair_too_long")
+        F.when(pair_len > max_pair_chars, "pair_too_long")
+        .when(pair_len < min_pair_chars, "pair_empty")
         .when(F.abs(F.col("rate")) >= max_rate, "rate_too_large")
         .when(F.char_length("change") > max_change_chars, "change_too_long")
     )

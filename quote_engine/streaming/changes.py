@@ -116,12 +116,12 @@ def report_from_summary(
 
 
 def record_checked_report(report: DataFrame, path: str) -> DataFrame:
-    """Writes the report with its fit check to ``path`` and reads it back.
+    """Writes the report with its fit check (pairs of 1 to 10 characters) to ``path`` and reads it back.
 
     The firing's outputs then read these few rows instead of recomputing the
     report, and the folder keeps a record of what each firing saw.
     """
-    conform_changes(report).write.mode("overwrite").parquet(path)
+    conform_changes(report, min_pair_chars=1).write.mode("overwrite").parquet(path)
     return report.sparkSession.read.parquet(path)
 
 

@@ -65,6 +65,7 @@ def test_conform_reasons(spark):
             ("AB", Decimal("100000.00000"), "0.000%"),
             ("AC", Decimal("1.00000"), "100000.000%"),
             ("AD", Decimal("99999.99999"), "-9999.999%"),
+            ("", Decimal("1.00000"), "0.000%"),
         ],
         "ccy_couple string, rate decimal(16,5), change string",
     )
@@ -74,7 +75,10 @@ def test_conform_reasons(spark):
         "AB": (False, "rate_too_large"),
         "AC": (False, "change_too_long"),
         "AD": (True, None),
+        "": (True, None),
     }
+    stored = {r["ccy_couple"]: r["reason"] for r in report.conform_changes(df, min_pair_chars=1).collect()}
+    assert stored[""] == "pair_empty" and stored["AD"] is None
 
 
 def test_window_filters(spark):
