@@ -167,9 +167,11 @@ def _ten_fold(a: Column, b: Column) -> Column:
 
 def rate_spikes(ticks: DataFrame) -> DataFrame:
     """Valid ticks whose rate is at least ten times, at most a tenth of, or of opposite sign to the previous valid tick's."""
-    valid = distinct_rows(
-        ticks.where(is_valid() & F.col("event_time").isNotNull() & F.col("currency_pair").isNotNull())
-    ).drop("copies")
+    # Identical rows sit next to each other in this order, and a copy compared with
+    # itself (ratio 1) is never a spike, so repeats need no separate distinct pass.
+    valid = ticks.where(is_valid() & F.col("event_time").isNotNull() & F.col("currency_pair").isNotNull()).select(
+        *TICK_COLUMNS
+    )
     bucket = range_bucket(ticks, "event_time")
     order = ["event_time", "event_id", "rate"]
     paired = neighbor(valid, ["currency_pair"], order, [], bucket, name="prev")
@@ -188,14 +190,16 @@ def zero_quote_runs(ticks: DataFrame, *, min_run: int = 2) -> DataFrame:
     """Maximal runs of consecutive zero quotes per pair, with the rate the pair resumed at.
 
     One time-bucketed scan labels each row with the number of non-zero rows
-    before it and fetches the previous row's rate.  Zero rows sharing a label
-    form one run, and the non-zero row with that label, the one right after a
-    zero, ends it.  Only zero rows and those run-ending rows (a few percent of
-    the ticks) go through the final ``groupBy(pair, label)``.
+    before it and fetches the previous row.  Zero rows sharing a label form
+    one run, and the non-zero row right after a zero ends it.  Identical rows
+    are adjacent in the order, so a row equal to its predecessor is a repeat
+    and is dropped there, with no separate distinct pass.  Only zero rows and
+    run-ending rows (a few percent of the ticks) reach the final
+    ``groupBy(pair, label)``.
     """
-    rows = distinct_rows(
-        ticks.where(F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull() & F.col("rate").isNotNull())
-    ).drop("copies")
+    rows = ticks.where(
+        F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull() & F.col("rate").isNotNull()
+    ).select(*TICK_COLUMNS)
     bucket = range_bucket(ticks, "event_time")
     scanned = ordered_context(
         rows,
@@ -206,7 +210,13 @@ def zero_quote_runs(ticks: DataFrame, *, min_run: int = 2) -> DataFrame:
         count_before=("label", F.col("rate") != 0),
     )
     zero = F.col("rate") == 0
-    kept = scanned.where(zero | (F.col("prev.rate") == 0))
+    repeat = F.coalesce(
+        (F.col("prev.event_time") == F.col("event_time"))
+        & (F.col("prev.event_id") == F.col("event_id"))
+        & (F.col("prev.rate") == F.col("rate")),
+        F.lit(False),
+    )
+    kept = scanned.where(~repeat & (zero | (F.col("prev.rate") == 0)))
     runs = kept.groupBy("currency_pair", "label").agg(
         F.count(F.when(zero, F.lit(1))).alias("zero_ticks"),
         F.min(F.when(zero, F.col("event_time"))).alias("run_start"),
