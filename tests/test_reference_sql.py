@@ -24,3 +24,19 @@ def test_matches_reference(spark, data_root, scale, name):
     got = [tuple(r) for r in job(name)(spark, data_dir).collect()]
     expected = compare.duckdb_rows(data_dir, compare.reference_sql(name))
     assert compare.same(got, expected), compare.diff(got, expected)
+
+
+@pytest.mark.parametrize("buckets", [1, 1 << 22])
+@pytest.mark.parametrize(
+    "name", ["late_ticks", "rate_spikes", "zero_quote_runs", "change_gate", "board_history", "current_board"]
+)
+def test_bucketed_scans_ignore_bucket_count(spark, data_root, monkeypatch, buckets, name):
+    """Ordered scans give the same rows with one bucket per key or with buckets finer than the data."""
+    from quote_engine.operators import sequence
+
+    monkeypatch.setattr(sequence, "TARGET_BUCKETS", buckets)
+    monkeypatch.setattr(sequence, "ROWS_PER_BUCKET", 10**12)
+    data_dir = os.path.join(data_root, "odd")
+    got = [tuple(r) for r in job(name)(spark, data_dir).collect()]
+    expected = compare.duckdb_rows(data_dir, compare.reference_sql(name))
+    assert compare.same(got, expected), compare.diff(got, expected)
