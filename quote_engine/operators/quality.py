@@ -34,8 +34,13 @@ def distinct_rows_by_id(ticks: DataFrame) -> DataFrame:
 
 
 def tick_quality_by_pair(ticks: DataFrame) -> DataFrame:
-    """Per pair (NULL pairs as one row): row and id counts, repeats, zero/NULL/negative rates, NULL times, time span."""
-    rows = distinct_rows(ticks)
+    """Per pair (NULL pairs as one row): row and id counts, repeats, zero/NULL/negative rates, NULL times, time span.
+
+    Rows are hash-partitioned by ``(pair, event_id)`` once; the distinct-row
+    count and the per-id count then run in those partitions, and only one
+    partial row per pair and task crosses the final shuffle.
+    """
+    rows = distinct_rows(ticks.repartition("currency_pair", "event_id"))
     n = F.col("copies")
     rate = F.col("rate")
     return rows.groupBy("currency_pair").agg(
