@@ -99,6 +99,11 @@ def parse_page(source: str) -> Block:
     return path[0]
 
 
+def _same_leaf(a: Block, b: Block) -> bool:
+    """Whether two blocks without inner blocks match; a best matching can always pair those at the ends of two lists."""
+    return a.tag == b.tag and a.names == b.names and not a.blocks() and not b.blocks()
+
+
 def _weight(a: Block, b: Block, known: dict) -> tuple[int, list[tuple[Block, Block]]]:
     """Size of the largest top-down matching of two subtrees, and the pairs of children in it."""
     if a.tag != b.tag or a.names != b.names:
@@ -107,15 +112,21 @@ def _weight(a: Block, b: Block, known: dict) -> tuple[int, list[tuple[Block, Blo
     if key in known:
         return known[key]
     left, right = a.blocks(), b.blocks()
-    if not left or not right:
-        known[key] = 1, []
-        return known[key]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
+    start = 0
+    while start < min(len(left), len(right)) and _same_leaf(left[start], right[start]):
+        start += 1
+    end = 0
+    while end < min(len(left), len(right)) - start and _same_leaf(left[-1 - end], right[-1 - end]):
+        end += 1
+    pairs = [*zip(left[:start], right[:start], strict=True), *zip(left[len(left) - end :], right[len(right) - end :], strict=True)]
+    left, right = left[start : len(left) - end], right[start : len(right) - end]
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)] if left and right else [[0]]
+    for i, x in enumerate(left if right else ()):
         row, above = best[i + 1], best[i]
         for j, y in enumerate(right):
             row[j + 1] = max(above[j + 1], row[j], above[j] + _weight(x, y, known)[0])
-    pairs, i, j = [], len(left), len(right)
+    weight = 1 + len(pairs) + best[-1][-1]
+    i, j = (len(left), len(right)) if left and right else (0, 0)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -124,7 +135,7 @@ def _weight(a: Block, b: Block, known: dict) -> tuple[int, list[tuple[Block, Blo
         else:
             i, j = i - 1, j - 1
             pairs.append((left[i], right[j]))
-    known[key] = 1 + best[-1][-1], pairs
+    known[key] = weight, pairs
     return known[key]
 
 
