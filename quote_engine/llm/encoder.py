@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
-#: Chunks kept by a cache before it starts afresh; about 60 MB.
-CACHE_ENTRIES = 250_000
+#: Chunks kept by a cache before it starts afresh; about 80 MB.
+CACHE_ENTRIES = 400_000
 #: Longer chunks are encoded each time, so that the cache's memory stays bounded.
 CACHED_CHARS = 64
 
@@ -65,3 +66,9 @@ class ChunkEncoder:
 
     def encode_text(self, text: str | None) -> bytes:
         return b"".join(self.encode(self.chunks(text))) if text else b""
+
+
+@lru_cache(maxsize=2)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return ChunkEncoder(path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quote_engine.llm.encoder import ChunkEncoder
+from quote_engine.llm.encoder import chunk_encoder
 
 #: Bytes of ids handed to Spark at once.
 OUTPUT_BYTES = 8 << 20
@@ -66,7 +66,7 @@ def pack_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         for batch in batches:
             row, start, length, ids, total, size = [], [], [], [], [], 0
 

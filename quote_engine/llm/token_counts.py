@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quote_engine.llm.encoder import PLAIN_SPACE, ChunkEncoder
+from quote_engine.llm.encoder import PLAIN_SPACE, ChunkEncoder, chunk_encoder
 
 #: Chunks (runs of white space with the word after them) in a new segment.
 SEGMENT_CHUNKS = 32
@@ -99,7 +99,7 @@ def build_trees(
     schema = T.StructType([*rows.schema.fields[:-1], *new])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         for batch in batches:
             found = [segments(encoder, text.as_py() or "") for text in batch.column(len(keep))]
             texts = pa.array([f[0] for f in found], pa.list_(pa.string()))
@@ -121,7 +121,7 @@ def apply_edits(trees: DataFrame, tokenizer_path: str, keep: list[str], edits_co
     schema = T.StructType([*rows.schema.fields[: len(keep)], *rows.schema.fields[-2:], *counts])
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         for batch in batches:
             texts, tokens, totals = [], [], []
             for edits, parts, sizes in zip(*batch.columns[len(keep) :], strict=True):
