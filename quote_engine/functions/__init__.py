@@ -7,7 +7,7 @@ from quote_engine.functions.time import (
     local_clock_millis,
     local_date,
     local_time,
-    previous_day_cutoff,
+    previous_cutoff,
 )
 
 __all__ = [
@@ -18,7 +18,7 @@ __all__ = [
     "local_date",
     "local_time",
     "percent_change",
-    "previous_day_cutoff",
+    "previous_cutoff",
     "raw_percent_change",
     "round_rate",
 ]

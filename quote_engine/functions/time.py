@@ -54,6 +54,11 @@ def local_clock_millis(date: Column | str, hour: int = CUTOFF_HOUR, tz: str = NE
     return ntz_to_millis(F.convert_timezone(F.lit(tz), F.lit("UTC"), wall))
 
 
+def previous_cutoff(anchor_ms: Column | str, tz: str = NEW_YORK, hour: int = CUTOFF_HOUR) -> Column:
+    """The cutoff a report measures from: ``hour``:00 in ``tz`` on the local date before the anchor's."""
+    return local_clock_millis(F.date_sub(local_date(anchor_ms, tz), 1), hour, tz)
+
+
 def event_timestamp(ms: Column | str) -> Column:
     """Epoch milliseconds as a ``TIMESTAMP``, keeping the millisecond fraction."""
     return F.timestamp_millis(_col(ms))
@@ -121,9 +126,3 @@ def near_clock(ms: Column | str, before_ms: int, hour: int = CUTOFF_HOUR, tz: st
     for t in tests[1:]:
         out = out | t
     return out
-
-
-def previous_day_cutoff(anchor_ms: int, tz: str = NEW_YORK, hour: int = CUTOFF_HOUR) -> int:
-    """The cutoff a report measures from: ``hour``:00 in ``tz`` on the local date before the anchor's."""
-    day = local_datetime(anchor_ms, tz).date() - _dt.timedelta(days=1)
-    return clock_millis(day, hour, tz)

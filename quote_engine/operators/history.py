@@ -28,8 +28,6 @@ from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, is_valid, tic
 from quote_engine.schemas import TABLE_RATE
 
 HOUR_MS = 3_600_000
-#: Largest number of firing windows broadcast to every task; above it the join shuffles.
-MAX_BROADCAST_WINDOWS = 1_000_000
 #: Largest number of daily cutoff windows written into the scan's filter as ranges.
 MAX_PUSHED_WINDOWS = 400
 
@@ -195,9 +193,8 @@ def _window_ticks(
 
     The range condition becomes an equi-join on ``floor(time / width)``: a
     window touches at most two such buckets, so each window is listed under
-    both and the join is followed by the exact range filter.  ``count`` bounds
-    the number of windows; within ``MAX_BROADCAST_WINDOWS`` they are broadcast
-    and the ticks are never shuffled for the join.
+    both and the join is followed by the exact range filter.  Adaptive
+    execution broadcasts the windows when they are few.
     """
     keyed = windows.select(
         key,
@@ -210,8 +207,6 @@ def _window_ticks(
         ).alias("_wb"),
     )
     rows = valid.withColumn("_wb", F.floor(F.col("event_time") / F.lit(width)))
-    if count <= MAX_BROADCAST_WINDOWS:
-        keyed = F.broadcast(keyed)
     joined = rows.join(keyed, "_wb")
     return joined.where(F.col("event_time").between(F.col(lo), F.col(hi))).drop("_wb")
 

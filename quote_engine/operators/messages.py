@@ -44,8 +44,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     absent, null or not a string).
     """
     text = F.col("value").cast("string")
-    staged = messages.withColumn("_json", F.try_parse_json(text)).withColumn(
-        "_kind", F.schema_of_variant("_json")
+    # The parser stops after the first value. In an array with the text's own digest, anything after that value shows.
+    digest = F.sha2("value", 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    alone = F.try_variant_get("_pair", "$[1]", "string") == digest
+    staged = (
+        messages.withColumn("_pair", pair)
+        .withColumn("_json", F.when(alone, F.variant_get("_pair", "$[0]", "variant")))
+        .withColumn("_kind", F.schema_of_variant("_json"))
     )
 
     def field_type(name: str) -> Column:
@@ -100,6 +106,21 @@ def gate_messages(
     return paired.withColumn("accepted", F.col("_prev").isNull() | ~same).drop("_prev")
 
 
+def board_tail(decoded: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """The messages that can still matter to the board when more arrive, in whatever order.
+
+    Per pair these are the message it shows, the one before that, and all later ones: a late message may come between
+    them, but none that is older than all of them changes what is shown.
+    """
+    bucket = time_bucket(decoded) if bucket is None else bucket
+    paired = neighbor(decoded, ["ccy_couple"], ORDER, ["change"], bucket, name="_prev")
+    accepted = F.col("_prev").isNull() | ~F.col("change").eqNullSafe(F.col("_prev.change"))
+    own, before = F.struct(*ORDER), F.struct(*[F.col(f"_prev.{c}").alias(c) for c in ORDER])
+    since = F.when(F.col("_prev").isNull(), own).otherwise(before)
+    cuts = paired.where(accepted).groupBy("ccy_couple").agg(F.max(F.struct(own.alias("at"), since.alias("since"))).alias("_cut"))
+    return decoded.join(cuts, "ccy_couple").where(own >= F.col("_cut.since")).select(*DECODED_COLUMNS)
+
+
 def change_gate(decoded: DataFrame, bucket: Column | None = None) -> DataFrame:
     """The messages that change what the board shows."""
     return gate_messages(decoded, bucket=bucket).where("accepted").select(*DECODED_COLUMNS)

@@ -33,25 +33,43 @@ TARGET_BUCKETS = 1 << 14
 ROWS_PER_BUCKET = 1_000_000
 
 
+#: Quantiles between which buckets have equal widths; close together at both ends, where outliers lie.
+QUANTILES = [0.0005, 0.002, 0.01, 0.05, *(n / 10 for n in range(1, 10)), 0.95, 0.99, 0.998, 0.9995]
+
+
 def range_bucket(df: DataFrame, column: str | Column, target: int | None = None) -> Column:
-    """A bucket number for a numeric ordering column: ``floor((x - lo) / width)``.
-
-    ``lo``, ``width`` and the row count come from one aggregate.  Without a
-    ``target`` the bucket count is ``max(TARGET_BUCKETS, rows / ROWS_PER_BUCKET)``,
-    so evenly spread rows put at most about a million rows, of all keys
-    together, in a bucket, and a key's per-bucket summary has at most one row
-    per million input rows.  Pass the raw source rather than a derived frame:
-    the bounds stay valid for every frame derived from it, and the pass reads
-    one column instead of re-running upstream shuffles.
+    """A bucket number, never decreasing with the value, for a numeric ordering column.
+
+    Quantiles of the column cut its range into sections. Each section gets buckets in proportion to its rows, of equal
+    width, so a few values far from the rest take few buckets and leave the others as narrow as before.
+
+    The quantiles and the row count come from one aggregate.  Without a ``target`` the bucket count is
+    ``max(TARGET_BUCKETS, rows / ROWS_PER_BUCKET)``, so evenly spread rows put at most about a million rows, of all
+    keys together, in a bucket, and a key's per-bucket summary has at most one row per million input rows.  Pass the raw
+    source rather than a derived frame: the bounds stay valid for every frame derived from it, and the pass reads one
+    column instead of re-running upstream shuffles.
     """
     expr = F.col(column) if isinstance(column, str) else column
-    row = df.agg(F.min(expr).alias("lo"), F.max(expr).alias("hi"), F.count(expr).alias("n")).first()
-    lo = row["lo"] if row and row["lo"] is not None else 0
-    hi = row["hi"] if row and row["hi"] is not None else 0
+    row = df.agg(
+        F.min(expr).alias("lo"), F.max(expr).alias("hi"), F.count(expr).alias("n"), F.percentile_approx(expr, QUANTILES).alias("q")
+    ).first()
+    if not row["n"]:
+        return F.when(expr.isNotNull(), F.lit(0).cast("bigint"))
     if target is None:
-        target = max(TARGET_BUCKETS, (row["n"] if row else 0) // ROWS_PER_BUCKET)
-    width = max(1, (int(hi) - int(lo)) // target + 1)
-    return F.floor((expr - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+        target = max(TARGET_BUCKETS, row["n"] // ROWS_PER_BUCKET)
+    edges = [int(x) for x in (row["lo"], *row["q"], row["hi"])]
+    bucket, first = None, 0
+    for start, end, low, high in zip(edges, edges[1:], [0, *QUANTILES], [*QUANTILES, 1], strict=False):
+        if end == start and end != edges[-1]:
+            continue
+        count = max(1, min(round(target * (high - low)), end - start + 1))
+        width = (end - start) / count or 1.0
+        inside = F.floor((expr.cast("double") - F.lit(float(start))) / F.lit(width))
+        number = F.lit(first) + F.greatest(F.lit(0), F.least(inside, F.lit(count - 1)))
+        below = expr < F.lit(end)
+        bucket = F.when(below, number) if bucket is None else bucket.when(below, number)
+        first += count
+    return F.when(expr.isNotNull(), bucket.otherwise(F.lit(first))).cast("bigint")
 
 
 def neighbor(

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quote_engine.functions.time import NEW_YORK, local_datetime, local_millis, previous_day_cutoff
+from quote_engine.functions.time import NEW_YORK, local_millis, local_time, previous_cutoff
 
 #: Default activity horizon and cutoff tolerance, in milliseconds.
 HORIZON_MS = 30_000
@@ -111,7 +111,7 @@ def report_windows(
     if anchor is None:
         return None
     if cutoff is None:
-        cutoff = previous_day_cutoff(anchor, tz)
+        cutoff = default_cutoff(ticks.sparkSession, anchor, tz)
     return ReportWindows(anchor, cutoff, horizon_ms, tolerance_ms)
 
 
@@ -133,18 +133,21 @@ def newest_valid_per_pair(
     return ticks.where(cond).groupBy(*groups).agg(F.max(tick_record()).alias("tick"))
 
 
+def one_anchor(spark: SparkSession, anchor: int | None) -> DataFrame:
+    """One row with the column ``anchor``."""
+    return spark.range(1).select(F.lit(anchor).cast("bigint").alias("anchor"))
+
+
+def default_cutoff(spark: SparkSession, anchor: int, tz: str = NEW_YORK) -> int:
+    """The cutoff on the local date before the anchor's; Spark's dates also hold anchors far off the calendar."""
+    return one_anchor(spark, anchor).select(previous_cutoff("anchor", tz)).first()[0]
+
+
 def anchor_row(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """One row: ``anchor``, its New York wall-clock time, and the default cutoff."""
-    spark = ticks.sparkSession
-    anchor = anchor_millis(ticks)
-    if anchor is None:
-        return spark.createDataFrame(
-            [(None, None, None)], "anchor bigint, anchor_local timestamp_ntz, default_cutoff bigint"
-        )
-    local = local_datetime(anchor, tz)
-    return spark.createDataFrame(
-        [(anchor, local, previous_day_cutoff(anchor, tz))],
-        "anchor bigint, anchor_local timestamp_ntz, default_cutoff bigint",
+    row = one_anchor(ticks.sparkSession, anchor_millis(ticks))
+    return row.select(
+        "anchor", local_time("anchor", tz).alias("anchor_local"), previous_cutoff("anchor", tz).alias("default_cutoff")
     )
 
 
@@ -172,7 +175,7 @@ def cutoff_rates(
             return _empty_ticks(ticks).select(
                 "currency_pair", F.lit(None).cast("bigint").alias("cutoff_time"), "event_id", "event_time", "rate"
             )
-        cutoff = previous_day_cutoff(anchor, tz)
+        cutoff = default_cutoff(ticks.sparkSession, anchor, tz)
     window = F.col("event_time").between(F.lit(cutoff - tolerance_ms), F.lit(cutoff))
     newest = newest_valid_per_pair(ticks, window)
     return newest.select(

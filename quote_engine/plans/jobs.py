@@ -3,13 +3,15 @@
 One firing is a plain batch function of the tick table.  Schedules are not a
 hand-written loop: ``schedule`` starts a streaming query on Spark's ``rate``
 source with a processing-time trigger and runs the firing in ``foreachBatch``.
-The first micro-batch fires at start, then one per interval, and the
-checkpoint makes each firing's number (its micro-batch id) stable across
-restarts, so a retried firing rewrites its own output and nothing else.
+The first micro-batch fires at start, then one per interval.  A firing is known
+by the query's id and its micro-batch number, which the checkpoint keeps across
+restarts: a retried firing rewrites its own output and nothing else, and a query
+with a fresh checkpoint adds to what earlier ones wrote.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ HOURLY = "1 hour"
 EVERY_MINUTE = "1 minute"
 
 
-def report_csv_firing(ticks: DataFrame, folder: str, firing: int, key_header: str = "ccy_couple") -> str:
+def report_csv_firing(ticks: DataFrame, folder: str, firing: str, key_header: str = "ccy_couple") -> str:
     """Writes the rate change report of one firing as its own CSV file; returns its folder."""
     return write_report_csv(rate_changes(ticks), folder, firing, key_header)
 
@@ -47,14 +49,19 @@ def change_table_firing(
     return fitting
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+
+
 def schedule(
-    spark: SparkSession, fire: Callable[[int], None], every: str, checkpoint: str
+    spark: SparkSession, fire: Callable[[str, int], None], every: str, checkpoint: str
 ) -> StreamingQuery:
-    """Runs ``fire(firing_number)`` at start and then every ``every`` (e.g. ``"1 hour"``)."""
+    """Runs ``fire(query_id, firing_number)`` at start and then every ``every`` (e.g. ``"1 hour"``)."""
     clock = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
     def run(_batch: DataFrame, batch_id: int) -> None:
-        fire(batch_id)
+        fire(query_id(spark, checkpoint), batch_id)
 
     return (
         clock.writeStream.trigger(processingTime=every)
@@ -74,7 +81,11 @@ def report_csv_job(
     key_header: str = "ccy_couple",
 ) -> StreamingQuery:
     """Hourly (``ccy_couple`` header) or per-minute (``currency_pair`` header) CSV reports, one file per firing."""
-    return schedule(spark, lambda n: report_csv_firing(read_ticks(), folder, n, key_header), every, checkpoint)
+
+    def fire(query: str, number: int) -> None:
+        report_csv_firing(read_ticks(), folder, f"{query}-{number:010d}", key_header)
+
+    return schedule(spark, fire, every, checkpoint)
 
 
 def change_table_job(
@@ -86,10 +97,14 @@ def change_table_job(
     *,
     every: str = HOURLY,
 ) -> StreamingQuery:
-    """Hourly or per-minute upserts of the report into the change table.
+    """Hourly or per-minute upserts of the report into the change table, each on top of the newest version."""
 
-    Firing ``n`` commits table version ``n + 1``; version 0 is the starting table.
-    """
-    return schedule(
-        spark, lambda n: change_table_firing(read_ticks(), table, rejects_folder, n + 1), every, checkpoint
-    )
+    def fire(query: str, number: int) -> None:
+        change_table_firing(read_ticks(), table, rejects_folder, table.firing_version(query, number))
+
+    return schedule(spark, fire, every, checkpoint)
+
+
+def read_change_rejects(spark: SparkSession, rejects_folder: str, version: int) -> DataFrame:
+    """Report rows that did not fit the change table at ``version``, with their reason."""
+    return spark.read.parquet(f"{rejects_folder}/v{version:020d}")

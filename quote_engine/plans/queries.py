@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quote_engine.operators import approx, history, latency, messages, quality, report, ticks
-from quote_engine.sources import tick_files
+from quote_engine.session import scratch_path
+from quote_engine.sources import tick_table
 from quote_engine.sources.tables import read_changes, read_csv_lines, read_messages, read_ticks
 
 
@@ -124,8 +125,10 @@ def pair_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the tick table accepts: one per agreeing id, pairs of at most 10 characters."""
-    return quality.create_tick_table(read_ticks(spark, data_dir))
+    """The tick table made from the raw ticks; the rows kept out are written beside it with their reason."""
+    root = scratch_path(spark, "create_tick_table")
+    tick_table.write_tick_table(read_ticks(spark, data_dir), f"{root}/table", f"{root}/quarantine")
+    return tick_table.read_tick_table(spark, f"{root}/table")
 
 
 def tick_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +248,10 @@ def approx_tick_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ticks loaded from raw tick CSV lines (rejected lines set aside)."""
-    loaded, _ = tick_files.load_tick_lines(read_csv_lines(spark, data_dir))
-    return loaded
+    """The tick table loaded from raw CSV lines; rejected lines and conflicting ids are written beside it."""
+    root = scratch_path(spark, "load_tick_files")
+    tick_table.load_tick_table(read_csv_lines(spark, data_dir), f"{root}/table", f"{root}/quarantine", f"{root}/conflicts")
+    return tick_table.read_tick_table(spark, f"{root}/table")
 
 
 def tick_to_board_latency(spark: SparkSession, data_dir: str) -> DataFrame:

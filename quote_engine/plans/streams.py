@@ -24,6 +24,10 @@ from quote_engine.streaming.changes import ChangeTableStream, read_tick_stream
 from quote_engine.streaming.ticks import TickTable, stream_ticks_to_table
 
 
+#: The topic that change tables are published on.
+RATE_TOPIC = "rate_changes_live"
+
+
 def stream_source(path: str) -> str:
     """A file-stream source for a table: its folder, or a glob matching exactly a single-file table."""
     if os.path.isdir(path):
@@ -33,7 +37,7 @@ def stream_source(path: str) -> str:
 
 def _report_csv(spark: SparkSession, data_dir: str, key_header: str) -> DataFrame:
     folder = scratch_path(spark, "report_csv")
-    path = jobs.report_csv_firing(read_ticks(spark, data_dir), folder, 0, key_header)
+    path = jobs.report_csv_firing(read_ticks(spark, data_dir), folder, "0", key_header)
     return read_report_csv(spark, path, key_header)
 
 
@@ -84,7 +88,7 @@ def tick_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records after consuming the rate topic from its first offset."""
     board = LiveBoard(spark, scratch_path(spark, "consume_rate_messages"))
-    topic = read_topic_stream(spark, stream_source(table_path(data_dir, "rate_messages")))
+    topic = read_topic_stream(spark, stream_source(table_path(data_dir, "rate_messages")), topic=RATE_TOPIC)
     board.consume(topic, available_now=True).awaitTermination()
     return board.read_decoded()
 
@@ -93,6 +97,6 @@ def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board after streaming the whole rate topic through the consumer and the gate."""
     board = LiveBoard(spark, scratch_path(spark, "live_board"))
     source = stream_source(table_path(data_dir, "rate_messages"))
-    board.consume(read_topic_stream(spark, source), available_now=True).awaitTermination()
-    board.gate(read_topic_stream(spark, source), available_now=True).awaitTermination()
+    board.consume(read_topic_stream(spark, source, topic=RATE_TOPIC), available_now=True).awaitTermination()
+    board.gate(read_topic_stream(spark, source, topic=RATE_TOPIC), available_now=True).awaitTermination()
     return board.read_board()

@@ -31,6 +31,8 @@ from quote_engine.schemas import CHANGES
 
 _COMMITS = "_commits"
 _POINTER = "_current"
+_FIRINGS = "_firings"
+_FIRING = "query string, number bigint, version bigint"
 
 
 class KeyedTable:
@@ -90,6 +92,24 @@ class KeyedTable:
         """Folder of ``version``; read it directly when the version is known to be committed."""
         return self._version_path(version)
 
+    def firing_version(self, query: str, number: int) -> int:
+        """The version of firing ``number`` of the streaming query with this id.
+
+        A firing seen before gets its old version again; a new one gets the next free version, so a query that starts
+        afresh builds on what others wrote.
+        """
+        path = os.path.join(self.path, _FIRINGS)
+        try:
+            known = self.spark.read.schema(_FIRING).parquet(path)
+            found = known.where((F.col("query") == query) & (F.col("number") == number)).agg(F.max("version")).first()[0]
+            newest = known.agg(F.max("version")).first()[0] or 0
+        except AnalysisException:
+            found, newest = None, 0
+        if found is None:
+            found = max(newest, self.committed_version() or 0) + 1
+            self.spark.createDataFrame([(query, number, found)], _FIRING).coalesce(1).write.mode("append").parquet(path)
+        return found
+
     def upsert(self, updates: DataFrame, version: int) -> None:
         """Inserts new keys and overwrites known ones; never deletes.
 

@@ -1,51 +1,49 @@
-"""CSV report files: one file per firing, header first, never overwritten."""
+"""Report files: unquoted comma-separated text, one file per firing, header first."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from quote_engine.functions.numeric import plain_decimal_text
 
-#: Options that keep text exactly as written: no trimming and no quoting.
-_TEXT_OPTIONS = {
-    "header": "true",
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
+def report_lines(report: DataFrame) -> DataFrame:
+    """One line per row: the pair exactly as it is, the rate with 5 decimals, and the change text."""
+    return report.select(F.concat_ws(",", "ccy_couple", plain_decimal_text("rate", 5), "change").alias("value"))
 
-def report_text(report: DataFrame, key_header: str = "ccy_couple") -> DataFrame:
-    """The report as three text columns: pair, rate with exactly 5 decimals, change text."""
-    return report.select(
-        F.col("ccy_couple").alias(key_header),
-        plain_decimal_text("rate", 5).alias("rate"),
-        F.col("change"),
-    )
 
+def _header(key_header: str) -> str:
+    return f"{key_header},rate,change"
 
-def firing_path(folder: str, fired_at: int) -> str:
-    """The output folder of the firing at ``fired_at`` (epoch ms)."""
-    return os.path.join(folder, f"fired_at={fired_at:013d}")
 
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished file lies there; a write that broke off leaves none."""
+    try:
+        return not spark.read.text(path).isEmpty()
+    except AnalysisException:
+        return False
 
-def write_report_csv(report: DataFrame, folder: str, fired_at: int, key_header: str = "ccy_couple") -> str:
-    """Writes one firing's report as a single CSV file with a header line; fails rather than overwrite.
 
-    Returns the firing's folder.  The report has one row per active pair, so a
-    single output file is small.
+def write_report_csv(report: DataFrame, folder: str, firing: str, key_header: str = "ccy_couple") -> str:
+    """Writes one firing's report as a single file with a header line; returns the firing's folder.
+
+    A firing that is repeated keeps its finished file and replaces an unfinished one. The report has one row per active
+    pair, so a single output file is small.
     """
-    path = firing_path(folder, fired_at)
-    report_text(report, key_header).coalesce(1).write.mode("errorifexists").options(**_TEXT_OPTIONS).csv(path)
+    spark, path = report.sparkSession, os.path.join(folder, f"firing={firing}")
+    if not _is_written(spark, path):
+        header = spark.createDataFrame([(0, _header(key_header))], "part int, value string")
+        lines = header.unionByName(report_lines(report).withColumn("part", F.lit(1)))
+        lines.repartition(1).sortWithinPartitions("part").select("value").write.mode("overwrite").text(path)
     return path
 
 
 def read_report_csv(spark: SparkSession, path: str, key_header: str = "ccy_couple") -> DataFrame:
-    """Reads a firing's report back as text."""
-    schema = StructType([StructField(c, StringType()) for c in (key_header, "rate", "change")])
-    return spark.read.schema(schema).options(**_TEXT_OPTIONS).csv(path)
+    """Reads a firing's report back as text; only a line's last two commas separate fields."""
+    lines = spark.read.text(path).where(F.col("value") != _header(key_header))
+    fields = [F.regexp_extract("value", r"^(.*),([^,]*),([^,]*)\z", n) for n in (1, 2, 3)]
+    return lines.select(*(field.alias(name) for field, name in zip(fields, (key_header, "rate", "change"), strict=True)))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quote_engine.schemas import MAX_PAIR_CHARS, TICK_RATE
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 TICK_COLUMNS = ["event_id", "event_time", "currency_pair", "rate"]
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -25,7 +25,7 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
     """Parses ``(file_name, line_no, line)`` rows; adds typed tick columns and ``reason`` (NULL when loadable)."""
     body = lines.where(F.col("line_no") > 1)
     text = F.regexp_replace("line", r"\r\z", "")
-    fields = F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    fields = F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
     staged = body.withColumn("_f", fields).withColumn("_blank", F.length(text) == 0)
 
     def field(i: int):

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from quote_engine.operators.quality import create_tick_table, tick_constraint_violations
 from quote_engine.schemas import TICKS
+from quote_engine.sources.tick_files import load_tick_lines
 
 
 def write_tick_table(ticks: DataFrame, path: str, quarantine: str, *, files: int | None = None) -> None:
@@ -19,10 +20,30 @@ def write_tick_table(ticks: DataFrame, path: str, quarantine: str, *, files: int
     windows then prune whole partitions and Parquet row groups.  ``files``
     sets the number of time ranges (default: the shuffle partition count).
     """
-    accepted = create_tick_table(ticks).withColumn("event_date", F.to_date(F.timestamp_millis("event_time")))
+    write_ranged(create_tick_table(ticks), path, files)
+    tick_constraint_violations(ticks).write.mode("overwrite").parquet(quarantine)
+
+
+def write_ranged(accepted: DataFrame, path: str, files: int | None = None) -> None:
+    """Writes typed ticks by UTC date and time range; times beyond the calendar share the folder of those without one."""
+    on_calendar = F.col("event_time").between(F.lit(-62_135_596_800_000), F.lit(253_402_300_799_999))
+    date = F.when(on_calendar, F.to_date(F.timestamp_millis("event_time")))
+    accepted = accepted.withColumn("event_date", date)
     ranged = accepted.repartitionByRange(files, "event_time") if files else accepted.repartitionByRange("event_time")
     ranged.sortWithinPartitions("event_time").write.mode("overwrite").partitionBy("event_date").parquet(path)
-    tick_constraint_violations(ticks).write.mode("overwrite").parquet(quarantine)
+
+
+def load_tick_table(lines: DataFrame, path: str, quarantine: str, conflicts: str) -> None:
+    """Loads raw CSV lines into a tick table at ``path``.
+
+    Rejected lines go to ``quarantine`` with their reason, and the ids whose lines disagree to ``conflicts``.
+    """
+    ticks, rejects = load_tick_lines(lines)
+    write_ranged(ticks, path)
+    rejects.write.mode("overwrite").parquet(quarantine)
+    clashing = rejects.sparkSession.read.schema(rejects.schema).parquet(quarantine).where("reason = 'conflicting_id'")
+    event_id = F.regexp_extract("line", r'^"?(-?[0-9]+)', 1).cast("bigint").alias("event_id")
+    clashing.select(event_id).distinct().write.mode("overwrite").parquet(conflicts)
 
 
 def read_tick_table(spark, path: str) -> DataFrame:

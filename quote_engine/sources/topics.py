@@ -8,7 +8,7 @@ way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quote_engine.schemas import MESSAGES
@@ -60,8 +60,9 @@ def write_topic(
     """Sends ``(key, value)`` messages to ``topic``.
 
     On Kafka the broker assigns partitions and offsets.  On a file-backed
-    topic the partition is the key's hash and offsets grow with ``batch``;
-    they increase within a partition but are not contiguous.
+    topic the partition is the key's hash. Its messages are numbered in key
+    order from ``batch`` times 2**32, so offsets are unique and rise from batch
+    to batch, with gaps between batches.
     """
     if kafka_servers:
         (
@@ -73,12 +74,13 @@ def write_topic(
         )
         return
     part = F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
-    rows = messages.select(
+    number = F.row_number().over(Window.partitionBy("partition").orderBy("key", "value"))
+    rows = messages.withColumn("partition", part).select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
-        part.alias("partition"),
-        (F.lit(batch).cast("bigint") * F.lit(1 << 32) + F.monotonically_increasing_id() % F.lit(1 << 32)).alias("offset"),
+        "partition",
+        (F.lit(batch << 32) + number - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     rows.write.mode("overwrite").parquet(f"{sink}/batch={batch:020d}")

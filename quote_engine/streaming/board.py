@@ -1,32 +1,19 @@
-"""The live board as streaming queries: a consumer that decodes and quarantines, and a stateful gate.
-
-The gate keeps one small state per pair (``applyInPandasWithState``): whether
-the pair has been seen, its last decoded change text, the message the board
-shows, and a short reorder buffer.  Messages reach the state function in
-chunks and not in timestamp order, so each call merges the new chunk into the
-buffer, sorts by ``(timestamp, partition, offset)``, commits the messages
-older than the pair's newest timestamp minus ``reorder_ms``, and reports the
-board entry as if the rest were committed too.  Any batch split then yields
-the batch result as long as no message is more than ``reorder_ms`` older than
-a message of its pair that came before it; older stragglers are applied when
-they arrive.
-
-Each micro-batch upserts the changed board entries into a keyed table; the
-board's position is computed when it is read.
+"""The live board as streaming queries: a consumer that decodes and quarantines, and the board's gate.
+
+The gate keeps, for each pair, the messages that can still matter: the one shown, the one before it, and all later
+ones.  Each micro-batch adds its messages to those of the same pairs and cuts the result again, so the board equals that
+of all messages in one batch, however they are split or delayed.  The rows kept for a pair grow while its change text
+stays the same, and shrink when it moves.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -36,12 +23,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from quote_engine.operators.messages import classify_messages, rank_board
+from quote_engine.operators.messages import board_tail, classify_messages, current_board, decode_messages
+from quote_engine.session import stored
 from quote_engine.sources.keyed_table import KeyedTable
 
-#: How far back, in ms, a message may arrive behind a later message of its pair and still be ordered exactly.
-REORDER_MS = 10_000
-
 BOARD_TABLE = StructType(
     [
         StructField("ccy_couple", StringType()),
@@ -53,93 +38,9 @@ BOARD_TABLE = StructType(
     ]
 )
 
-_OUT = StructType(
-    [
-        StructField("ccy_couple", StringType()),
-        StructField("rate", DoubleType()),
-        StructField("change", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("ts_us", LongType()),
-    ]
-)
-
-_STATE = StructType(
-    [
-        StructField("seen", BooleanType()),
-        StructField("last_change", StringType()),
-        StructField("shown", StringType()),
-        StructField("newest_us", LongType()),
-        StructField("buffer", StringType()),
-    ]
-)
-
-
-def gate_function(reorder_ms: int = REORDER_MS):
-    """The per-pair state function for ``applyInPandasWithState``.
-
-    Everything it uses is defined inside, so it is shipped to Python workers
-    by value and needs no installed package there.
-    """
-    import json
-    import math
-
-    import pandas as pd
-
-    reorder_us = reorder_ms * 1000
-
-    def _none(v):
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            return None
-        return v
-
-    def _fold(seen, last_change, shown, messages):
-        # Gate over ordered messages [ts_us, partition, offset, rate, change].
-        for m in messages:
-            if not seen or m[4] != last_change:
-                shown = m
-            seen, last_change = True, m[4]
-        return seen, last_change, shown
-
-    def gate(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seen, last_change, shown, newest, buffer = state.get
-            shown = json.loads(shown) if shown else None
-            buffer = json.loads(buffer) if buffer else []
-        else:
-            seen, last_change, shown, newest, buffer = False, None, None, None, []
-        for chunk in chunks:
-            for ts, part, off, rate, change in zip(
-                chunk["ts_us"], chunk["partition"], chunk["offset"], chunk["rate"], chunk["change"]
-            ):
-                buffer.append([int(ts), int(part), int(off), _none(rate), _none(change)])
-        buffer.sort(key=lambda m: (m[0], m[1], m[2]))
-        if buffer:
-            newest = max(newest if newest is not None else buffer[-1][0], buffer[-1][0])
-        horizon = (newest if newest is not None else 0) - reorder_us
-        ready = [m for m in buffer if m[0] <= horizon]
-        pending = [m for m in buffer if m[0] > horizon]
-        seen, last_change, shown = _fold(seen, last_change, shown, ready)
-        _, _, visible = _fold(seen, last_change, shown, pending)
-        state.update((seen, last_change, json.dumps(shown) if shown else None, newest, json.dumps(pending)))
-        if visible is not None:
-            ts, part, off, rate, change = visible
-            yield pd.DataFrame(
-                {
-                    "ccy_couple": [key[0]],
-                    "rate": [rate],
-                    "change": [change],
-                    "partition": [part],
-                    "offset": [off],
-                    "ts_us": [ts],
-                }
-            )
-
-    return gate
-
 
 class LiveBoard:
-    """Folders of one live board: the decoded messages, their rejects, the board table and checkpoints."""
+    """Folders of one live board: the decoded messages, their rejects, the messages that the board rests on, and checkpoints."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -176,33 +77,20 @@ class LiveBoard:
         writer = topic.writeStream.option("checkpointLocation", self.consumer_checkpoint).foreachBatch(write)
         return _start(writer, available_now, every)
 
-    def gate(
-        self, topic: DataFrame, *, reorder_ms: int = REORDER_MS, available_now: bool = False, every: str | None = None
-    ) -> StreamingQuery:
-        """Keeps the board: per-pair gate state, board entries upserted after each batch."""
-        decoded = classify_messages(topic).where(F.col("reason").isNull()).select(
-            "ccy_couple", "rate", "change", "partition", "offset", F.unix_micros("timestamp").alias("ts_us")
-        )
-        entries = decoded.groupBy("ccy_couple").applyInPandasWithState(
-            gate_function(reorder_ms), _OUT, _STATE, "update", GroupStateTimeout.NoTimeout
-        )
+    def gate(self, topic: DataFrame, *, available_now: bool = False, every: str | None = None) -> StreamingQuery:
+        """Keeps the board's messages up to date after each batch."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = batch.select(
-                "ccy_couple", "rate", "change", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp")
-            )
-            self.board.upsert(rows, batch_id + 1)
+            new = stored(decode_messages(batch), "live_board")
+            kept = self.board.read(before=batch_id + 1).join(new.select("ccy_couple").distinct(), "ccy_couple", "left_semi")
+            self.board.upsert(board_tail(stored(new.unionByName(kept), "live_board")), batch_id + 1)
 
-        writer = (
-            entries.writeStream.outputMode("update")
-            .option("checkpointLocation", self.board_checkpoint)
-            .foreachBatch(write)
-        )
+        writer = topic.writeStream.option("checkpointLocation", self.board_checkpoint).foreachBatch(write)
         return _start(writer, available_now, every)
 
     def read_board(self) -> DataFrame:
         """The board with positions, least recently changed first."""
-        return rank_board(self.board.read())
+        return current_board(self.board.read())
 
     def _messages(self, outcome: str, schema: str) -> DataFrame:
         root = os.path.join(self.root, "messages")

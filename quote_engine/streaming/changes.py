@@ -29,12 +29,10 @@ from quote_engine.functions.time import (
     NEW_YORK,
     local_clock_millis,
     local_date,
-    local_datetime,
     near_clock,
-    previous_day_cutoff,
 )
 from quote_engine.operators.report import conform_changes
-from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, is_valid, tick_record
+from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, default_cutoff, is_valid, tick_record
 from quote_engine.schemas import TABLE_RATE, TICKS
 from quote_engine.sources.keyed_table import KeyedTable, upsert_rows
 
@@ -99,11 +97,10 @@ def report_from_summary(
     if anchor is None:
         return spark.createDataFrame([], "ccy_couple string, rate decimal(16,5), change string")
     if cutoff is None:
-        cutoff = previous_day_cutoff(anchor, tz)
-    cutoff_day = local_datetime(cutoff, tz).date()
+        cutoff = default_cutoff(spark, anchor, tz)
     per_pair = summary.where(F.col("currency_pair").isNotNull()).groupBy("currency_pair").agg(
         F.max("current").alias("current"),
-        F.max(F.when(F.col("window_date") == F.lit(cutoff_day), F.col("base"))).alias("base"),
+        F.max(F.when(F.col("window_date") == local_date(F.lit(cutoff), tz), F.col("base"))).alias("base"),
     )
     reported = per_pair.where(
         (F.col("current.event_time") >= F.lit(anchor - horizon_ms)) & F.col("base").isNotNull()

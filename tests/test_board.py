@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,26 @@ def test_encode_round_trip(spark):
     parsed = {bytes(m["key"]).decode(): json.loads(bytes(m["value"])) for m in msgs}
     assert parsed["AAABBB"] == {"ccy_couple": "AAABBB", "rate": 1.1011, "change": "0.100%"}
     assert parsed["TINYXX"]["rate"] == 1e-05
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up payloads with something behind the object.
+    good = '{"ccy_couple": "A", "rate": 1, "change": "x"}'
+    values = [good, good + " ", good + " junk", good + good, good + "]", good + "}", good + "," + good]
+    rows = [(None, bytearray(value.encode()), "t", 0, n, START) for n, value in enumerate(values)]
+    rejects = messages.message_rejects(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert {row["offset"]: row["reason"] for row in rejects} == {n: "not_json_object" for n in range(2, 7)}
+
+
+def test_board_of_late_messages_in_random_batches(spark, scratch):
+    rng = random.Random(5)
+    for trial in range(2):
+        cases = [(n, rng.choice(["AAABBB", "CCCDDD"]), 1.0, rng.choice(["a", "a", "b"])) for n in range(24)]
+        whole = messages.current_board(messages.decode_messages(spark.createDataFrame(topic_rows(cases), MESSAGES)))
+        rng.shuffle(cases)
+        topic = os.path.join(scratch, f"topic{trial}")
+        board = LiveBoard(spark, os.path.join(scratch, f"board{trial}"))
+        for part in (cases[:15], cases[15:]):
+            _write_topic_files(spark, topic, part, 5)
+            board.gate(read_topic_stream(spark, topic, max_files_per_trigger=1), available_now=True).awaitTermination()
+        assert sorted(map(tuple, board.read_board().collect())) == sorted(map(tuple, whole.collect()))

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fixtures import ANCHOR, CUTOFF, EDGE_REPORT, edge_ticks
-from quote_engine.functions.time import clock_millis, local_clock_millis, previous_day_cutoff
+from quote_engine.operators.ticks import default_cutoff
+from quote_engine.functions.time import clock_millis, local_clock_millis
 from quote_engine.operators import report, ticks
 
 
@@ -35,8 +36,8 @@ def test_anchor_counts_zero_quotes(spark):
 
 def test_cutoff_defaults_to_previous_local_day(spark):
     # One hour after the cutoff, the default cutoff is the day before's 17:00.
-    assert previous_day_cutoff(ANCHOR) == clock_millis(dt.date(2024, 3, 4))
-    assert previous_day_cutoff(CUTOFF + 25 * 3600 * 1000) == CUTOFF
+    assert default_cutoff(spark, ANCHOR) == clock_millis(dt.date(2024, 3, 4))
+    assert default_cutoff(spark, CUTOFF + 25 * 3600 * 1000) == CUTOFF
 
 
 def test_summer_time_cutoffs(spark):

@@ -67,3 +67,15 @@ def test_ordered_context_matches_windows(spark):
     pd.testing.assert_frame_equal(
         a.sort_values("id").reset_index(drop=True), b.sort_values("id").reset_index(drop=True), check_dtype=False
     )
+
+
+def test_range_buckets_bear_outliers(spark):
+    rows = spark.range(200_000).select((F.col("id") * 10 + 1_700_000_000_000).alias("x"))
+    far = spark.createDataFrame([(0,), (-9_000_000_000_000_000_000,), (9_000_000_000_000_000_000,)], "x bigint")
+    largest = []
+    for table in (rows, rows.union(far)):
+        numbered = table.select("x", range_bucket(table, "x", 1000).alias("bucket"))
+        largest.append(numbered.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        back = F.lag("bucket").over(Window.orderBy("x")) > F.col("bucket")
+        assert numbered.select(back.alias("back")).where("back").count() == 0
+    assert largest[1] <= 3 * largest[0] <= 1200
