@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,11 @@ from pyspark.sql import types as T
 
 from quote_engine.llm.encoder import load_tokenizer
 
-#: Words of a block, a text more at most.
-BLOCK_WORDS = 3_000_000
+#: Words of a block, some texts more at most, and texts that are worked on at once.
+BLOCK_WORDS = 2_000_000
+SLICE_TEXTS = 500
+#: Words encoded at once.
+ENCODED_WORDS = 200_000
 #: The words that byte-level BPE keeps apart: contractions, letters, digits and marks with a space before them, and space.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -73,24 +77,28 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
         return first + count, texts, words.dictionary
 
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        waiting.append(batch)
-        size += len(batch.column(1).flatten())
-        if size >= BLOCK_WORDS:
-            yield block()
-            waiting, size, count = [], 0, count + 1
+        for start in range(0, batch.num_rows, SLICE_TEXTS):
+            waiting.append(batch.slice(start, SLICE_TEXTS))
+            size += len(waiting[-1].column(1).flatten())
+            if size >= BLOCK_WORDS:
+                yield block()
+                waiting, size, count = [], 0, count + 1
     if waiting:
         yield block()
 
 
+def packed(batch: pa.RecordBatch) -> bytes:
+    """A record batch as one compressed value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of each block as one compressed value."""
     for number, texts, _ in blocks(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(texts)
-        yield pa.record_batch([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], names=["block", "texts"])
+        yield pa.record_batch([pa.array([number]), pa.array([packed(texts)])], names=["block", "texts"])
 
 
 def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +112,30 @@ def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def encoded_words(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    """Ids of the words, which must come sorted so that equal ones are encoded once; one packed value for each block."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    waiting: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            if sum(map(len, waiting)) < ENCODED_WORDS:
+                continue
+        if not waiting:
+            return
+        rows = pa.Table.from_batches(waiting).combine_chunks()
+        waiting = []
+        rows = rows.take(pc.sort_indices(rows["block"]))
+        words = rows["word"].combine_chunks().dictionary_encode()
+        found = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+        ids = pa.array(found, pa.list_(pa.int32())).take(words.indices)
+        numbers, starts = np.unique(rows["block"].to_numpy(), return_index=True)
+        encoded = pa.record_batch([rows["place"].combine_chunks(), ids], names=["place", "ids"])
+        ends = [*starts[1:], len(encoded)]
+        parts = [packed(encoded.slice(start, end - start)) for start, end in zip(starts, ends, strict=True)]
+        yield pa.record_batch([pa.array(numbers), pa.array(parts, pa.binary())], names=["block", "words"])
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column and ``ids`` (array of int) of every row, as the tokenizer itself encodes the whole text.
 
@@ -114,37 +146,29 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("key"), split_words(text, added).alias("words"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            found = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.asarray(e.ids, dtype="<u4").tobytes() for e in found], pa.binary())
-            yield pa.record_batch([*batch.columns[:2], ids.take(words.indices)], names=["block", "place", "ids"])
-
     words = rows.mapInArrow(block_words, "block long, place int, word string")
     words = words.repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(encode, "block long, place int, ids binary")
+    encoded = words.mapInArrow(lambda batches: encoded_words(batches, tokenizer_path), "block long, words binary")
     texts = rows.mapInArrow(packed_texts, "block long, texts binary")
 
     schema = T.StructType([rows.schema["key"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def join_ids(texts: pa.Table, encoded: pa.Table) -> pa.Table:
-        batches = []
-        encoded = encoded.take(pc.sort_indices(encoded["place"]))["ids"].combine_chunks()
-        sizes = pc.binary_length(encoded).to_numpy(zero_copy_only=False) // 4
-        flat = np.frombuffer(b"".join(encoded.to_pylist()), dtype="<i4")
-        ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
-        table = pa.ListArray.from_arrays(ends, pa.array(flat))
-        for packed in texts["texts"]:
-            for batch in pa.ipc.open_stream(packed.as_py()):
-                places = batch.column(1)
+        parts = [batch for part in encoded["words"] for batch in pa.ipc.open_stream(part.as_py())]
+        names = pa.schema([("place", pa.int32()), ("ids", pa.list_(pa.int32()))])
+        known = pa.Table.from_batches(parts, names)
+        known = known["ids"].combine_chunks().take(pc.sort_indices(known["place"]))
+        sizes = known.value_lengths().to_numpy(zero_copy_only=False)
+        joined = []
+        for batch in (batch for part in texts["texts"] for batch in pa.ipc.open_stream(part.as_py())):
+            for start in range(0, len(batch), SLICE_TEXTS):
+                key, places = batch.slice(start, SLICE_TEXTS).columns
                 words = places.flatten()
-                before = np.cumsum([0, *sizes[words.to_numpy()]])
+                before = np.concatenate([[0], np.cumsum(sizes[words.to_numpy()])])
                 bounds = before[np.cumsum([0, *places.value_lengths().to_numpy(zero_copy_only=False)])]
-                ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), table.take(words).flatten())
-                batches.append(pa.record_batch([batch.column(0), ids], names=["key", "ids"]))
-        return pa.Table.from_batches(batches)
+                ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), known.take(words).flatten())
+                joined.append(pa.record_batch([key, ids], names=["key", "ids"]))
+        return pa.Table.from_batches(joined)
 
     joined = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_ids, schema)
     return joined.withColumnRenamed("key", id_col)

@@ -23,6 +23,7 @@ CHUNK = re.compile(f"[{PLAIN_SPACE}]*[^{PLAIN_SPACE}]+|[{PLAIN_SPACE}]+$")
 OTHER_SPACE = re.compile("[\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
 
+@lru_cache(maxsize=4)
 def load_tokenizer(path: str):
     """The tokenizer in a JSON file, with truncation and padding off."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

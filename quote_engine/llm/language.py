@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quote_engine.llm.text_columns import with_text_columns
+
 #: Hash buckets for each n-gram length.
 BUCKETS = 1 << 16
 #: Characters worked on at once, so that memory does not follow a text's length.
@@ -197,18 +199,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], t
     The whole text is read and nothing else. Null, empty and letterless texts are ``und`` with score 0. ``keep`` must
     not hold the names of the two new columns.
     """
-    rows = docs.select(*keep, F.col(text_col).cast("string").alias("_text"))
-    new = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    schema = T.StructType([*rows.schema.fields[:-1], *new])
+    new = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch.column(len(keep))]
-            columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.record_batch([*batch.columns[: len(keep)], *columns], names=schema.names)
-
-    return rows.mapInArrow(identify, schema)
+    text = F.col(text_col).cast("string")
+    return with_text_columns(docs, text, lambda value: shared.value.predict(value), new, keep)
 
 
 def held_out(id_col: Column) -> Column:

@@ -6,14 +6,12 @@ fitted to the hosts themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quote_engine.llm.text_columns import with_text_columns
 from quote_engine.session import stored
 
 #: Characters that count as symbols.
@@ -63,18 +61,9 @@ def text_counts(text: bytes) -> tuple[int, ...]:
 
 
 def count_texts(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` with the text's counts instead of the text."""
-    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
-    schema = T.StructType([*rows.schema.fields[:-1], *(T.StructField(name, T.LongType()) for name in COUNTS)])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_counts(text.as_py() or b"") for text in batch.column(len(keep))]
-            columns = [pa.array(column, pa.int64()) for column in zip(*found, strict=True)] if found else []
-            if columns:
-                yield pa.record_batch([*batch.columns[: len(keep)], *columns], names=schema.names)
-
-    return rows.mapInArrow(count, schema)
+    """The columns ``keep`` and the text's counts."""
+    new = T.StructType([T.StructField(name, T.LongType()) for name in COUNTS])
+    return with_text_columns(docs, F.col(text_col).cast("binary"), lambda text: text_counts(text or b""), new, keep)
 
 
 def host_rates(failures: DataFrame) -> DataFrame:
