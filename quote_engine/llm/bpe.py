@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from quote_engine.llm.encoder import load_tokenizer
 
 #: Words of a block, some texts more at most, and texts that are worked on at once.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 6_000_000
 SLICE_TEXTS = 500
 #: Words encoded at once.
 ENCODED_WORDS = 200_000
@@ -85,6 +85,8 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBa
                 waiting, size, count = [], 0, count + 1
     if waiting:
         yield block()
+    waiting = []
+    pa.default_memory_pool().release_unused()
 
 
 def packed(batch: pa.RecordBatch) -> bytes:
@@ -168,6 +170,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                 bounds = before[np.cumsum([0, *places.value_lengths().to_numpy(zero_copy_only=False)])]
                 ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), known.take(words).flatten())
                 joined.append(pa.record_batch([key, ids], names=["key", "ids"]))
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(joined)
 
     joined = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(join_ids, schema)
@@ -185,7 +188,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, keep: list[str], i
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(tokenizer_parts(tokenizer_path)[1], pa.binary())
-        for batch in batches:
+        for batch in (b.slice(start, SLICE_TEXTS) for b in batches for start in range(0, b.num_rows, SLICE_TEXTS)):
             ids = batch.column(len(keep))
             ends = np.cumsum([0, *ids.value_lengths().to_numpy(zero_copy_only=False)])
             found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids.flatten()))
