@@ -19,6 +19,8 @@ from quote_engine.llm.encoder import PLAIN_SPACE, ChunkEncoder, chunk_encoder
 
 #: Chunks (runs of white space with the word after them) in a new segment.
 SEGMENT_CHUNKS = 32
+#: Texts that a task works on at once.
+SLICE_TEXTS = 500
 EDITS = "array<struct<start:int,end:int,text:string>>"
 
 
@@ -100,7 +102,7 @@ def build_trees(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in (b.slice(start, SLICE_TEXTS) for b in batches for start in range(0, b.num_rows, SLICE_TEXTS)):
             found = [segments(encoder, text.as_py() or "") for text in batch.column(len(keep))]
             texts = pa.array([f[0] for f in found], pa.list_(pa.string()))
             tokens = pa.array([f[1] for f in found], pa.list_(pa.int32()))
@@ -122,7 +124,7 @@ def apply_edits(trees: DataFrame, tokenizer_path: str, keep: list[str], edits_co
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunk_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in (b.slice(start, SLICE_TEXTS) for b in batches for start in range(0, b.num_rows, SLICE_TEXTS)):
             texts, tokens, totals = [], [], []
             for edits, parts, sizes in zip(*batch.columns[len(keep) :], strict=True):
                 tree = SegmentTree(encoder, parts.as_py(), sizes.as_py())

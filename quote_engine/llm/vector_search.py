@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quote_engine.session import stored
 
 #: Components of the sampled vectors that the centroids are fitted on, in all.
-SAMPLE_VALUES = 4_000_000
+SAMPLE_VALUES = 2_000_000
 #: Vectors in a list on average, and sampled vectors for each centroid at least.
 LIST_VECTORS = 256
 SAMPLED_PER_LIST = 8
