@@ -23,8 +23,10 @@ LIST_VECTORS = 256
 SAMPLED_PER_LIST = 8
 #: A vector also joins the lists whose centroid is at most so much farther than its nearest, up to a number of lists.
 BORDER_RATIO, MAX_COPIES = 1.08, 4
-#: A query reads the lists whose centroid is at most so much farther than its nearest, up to a number of lists.
-QUERY_RATIO, MAX_LISTS = 1.5, 48
+#: A query reads the lists whose centroid is at most so much farther than its nearest, within these numbers of lists.
+QUERY_RATIO, MIN_LISTS, MAX_LISTS = 1.5, 8, 48
+#: Centroids with less than this part of the average list give their vectors to others.
+SMALL_LIST = 1 / 8
 #: Vectors and queries that one task measures against each other at once; longer lists are split.
 BLOCK_VECTORS, BLOCK_QUERIES = 4_096, 1_024
 GRAPH_LINKS = 16
@@ -55,7 +57,7 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, sample)
         centroids = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centroids)
-    return centroids
+    return centroids[counts >= SMALL_LIST * len(sample) / len(centroids)]
 
 
 class CentroidGraph:
@@ -98,7 +100,7 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
 
 
-def _lists(vectors: DataFrame, graph, ratio: float, most: int) -> DataFrame:
+def _lists(vectors: DataFrame, graph, ratio: float, least: int, most: int) -> DataFrame:
     """Each vector once for every list whose centroid is near enough."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +109,7 @@ def _lists(vectors: DataFrame, graph, ratio: float, most: int) -> DataFrame:
                 part = batch.slice(start, 512)
                 values = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
                 found, far = graph.value.search(values, most)
-                row, column = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
+                row, column = np.nonzero((far <= ratio * far[:, :1]) | (np.arange(far.shape[1]) < least))
                 yield pa.record_batch(
                     [pa.array(found[row, column].astype(np.int32)), *part.take(pa.array(row)).columns],
                     names=["list", "id", "vector"],
@@ -170,8 +172,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     centroids = balanced_centroids(sample, lists) if len(sample) else np.zeros((1, dimension))
     graph = spark.sparkContext.broadcast(CentroidGraph(centroids))
 
-    postings = stored(_lists(vectors, graph, BORDER_RATIO, MAX_COPIES), "vector_search")
-    probes = stored(_lists(queries, graph, QUERY_RATIO, MAX_LISTS), "vector_search")
+    postings = stored(_lists(vectors, graph, BORDER_RATIO, 1, MAX_COPIES), "vector_search")
+    probes = stored(_lists(queries, graph, QUERY_RATIO, MIN_LISTS, MAX_LISTS), "vector_search")
     vector_parts = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vector_parts"))
     query_parts = probes.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_parts"))
     parts = vector_parts.join(query_parts, "list").collect()
