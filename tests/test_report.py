@@ -88,3 +88,10 @@ def test_window_filters(spark):
     start, end = dt.datetime(2024, 3, 5, 16, 59, 30), dt.datetime(2024, 3, 5, 17, 0, 0)
     got = sorted(r["event_id"] for r in ticks.cutoff_window_ticks(t, start, end).collect())
     assert got == [2, 3, 5, 6, 7, 8, 9, 10]
+
+
+def test_a_time_in_microseconds_does_not_stop_the_report(spark):
+    odd = spark.createDataFrame([(1, 1_741_730_000_000_000, "AAABBB", None)], edge_ticks(spark).schema)
+    table = edge_ticks(spark).union(odd)
+    assert report.rate_changes(table).collect() == []
+    assert ticks.anchor_row(table).select("anchor", "default_cutoff").first()["anchor"] == 1_741_730_000_000_000
