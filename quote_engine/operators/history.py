@@ -8,27 +8,21 @@ contain it, through an equi-join on a coarse time bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quote_engine.functions.numeric import format_change, percent_change, raw_percent_change, round_rate
-import datetime as dt
-from functools import reduce
-
-from quote_engine.functions.time import (
-    CUTOFF_HOUR,
-    NEW_YORK,
-    clock_millis,
-    local_clock_millis,
-    local_date,
-    local_datetime,
-)
+from quote_engine.functions.time import NEW_YORK, local_clock_millis, local_date, near_clock
 from quote_engine.operators.report import conform_changes
 from quote_engine.operators.ticks import HORIZON_MS, TOLERANCE_MS, is_valid, tick_record
 from quote_engine.schemas import TABLE_RATE
 
 HOUR_MS = 3_600_000
-#: Largest number of daily cutoff windows written into the scan's filter as ranges.
+DAY_MS = 86_400_000
+#: Longest history, in days, whose cutoff windows are written into the scan's filter as ranges.
 MAX_PUSHED_WINDOWS = 400
 
 
@@ -36,14 +30,11 @@ def _valid_pairs(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_valid() & F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull())
 
 
-def cutoff_windows(ticks: DataFrame, *, tz: str = NEW_YORK, hour: int = CUTOFF_HOUR) -> list[tuple[dt.date, int]]:
-    """``(date, cutoff ms)`` for every local date from the first to the last event time (one min/max pass)."""
-    row = ticks.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return []
-    first, last = local_datetime(row["lo"], tz).date(), local_datetime(row["hi"], tz).date()
-    days = (last - first).days
-    return [(first + dt.timedelta(days=i), clock_millis(first + dt.timedelta(days=i), hour, tz)) for i in range(days + 1)]
+def cutoff_times(spark: SparkSession, first: int, last: int, tz: str = NEW_YORK) -> list[int]:
+    """The cutoff of every local date from ``first`` to ``last``, both in epoch milliseconds."""
+    span = spark.range(1).select(F.lit(first).alias("first"), F.lit(last).alias("last"))
+    dates = span.select(F.explode(F.sequence(local_date("first", tz), local_date("last", tz))).alias("date"))
+    return [row[0] for row in dates.select(local_clock_millis("date", tz=tz)).collect()]
 
 
 def daily_cutoff_rates(
@@ -51,34 +42,20 @@ def daily_cutoff_rates(
 ) -> DataFrame:
     """Each pair's rate at every date's 17:00 New York cutoff: its newest valid tick in ``[C_d - tolerance, C_d]``.
 
-    The windows are known once the history's first and last dates are: up to
-    ``MAX_PUSHED_WINDOWS`` of them become range predicates in the scan, so
-    Parquet skips row groups outside every window and the time-zone
-    arithmetic runs only on the few rows left.  Longer histories match ticks
-    to windows with a broadcast equi-join on a coarse time bucket.
+    Plain arithmetic on the time of day first drops the ticks that no cutoff
+    can use, so the exact time-zone conversion runs on few rows, however long
+    the history is.  Up to ``MAX_PUSHED_WINDOWS`` days are also written out as
+    ranges, with which the scan of a table sorted by time skips nearly all of
+    its row groups.
     """
-    spark = ticks.sparkSession
-    windows = cutoff_windows(ticks, tz=tz)
-    if not windows:
-        return spark.createDataFrame(
-            [], "cutoff_date date, cutoff_time bigint, currency_pair string, event_id bigint, rate decimal(20,10)"
-        )
-    valid = _valid_pairs(ticks)
-    if len(windows) <= MAX_PUSHED_WINDOWS:
-        ranges = [F.col("event_time").between(F.lit(c - tolerance_ms), F.lit(c)) for _, c in windows]
-        near = valid.where(reduce(lambda a, b: a | b, ranges))
-        day = local_date("event_time", tz)
-        rows = near.withColumn("cutoff_date", day).withColumn("cutoff_time", local_clock_millis("cutoff_date", tz=tz))
-        rows = rows.where(
-            F.col("event_time").between(F.col("cutoff_time") - F.lit(tolerance_ms), F.col("cutoff_time"))
-        )
-    else:
-        table = spark.createDataFrame(windows, "cutoff_date date, cutoff_time bigint").withColumn(
-            "cutoff_from", F.col("cutoff_time") - F.lit(tolerance_ms)
-        )
-        rows = _window_ticks(
-            valid, table, "cutoff_from", "cutoff_time", "cutoff_date", max(tolerance_ms, 1), len(windows)
-        )
+    near = _valid_pairs(ticks).where(near_clock("event_time", tolerance_ms, tz=tz))
+    span = ticks.agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).first()
+    if span["first"] is not None and span["last"] - span["first"] <= MAX_PUSHED_WINDOWS * DAY_MS:
+        cutoffs = cutoff_times(ticks.sparkSession, span["first"], span["last"], tz)
+        near = near.where(reduce(or_, [F.col("event_time").between(F.lit(c - tolerance_ms), F.lit(c)) for c in cutoffs]))
+    rows = near.withColumn("cutoff_date", local_date("event_time", tz))
+    rows = rows.withColumn("cutoff_time", local_clock_millis("cutoff_date", tz=tz))
+    rows = rows.where(F.col("event_time").between(F.col("cutoff_time") - F.lit(tolerance_ms), F.col("cutoff_time")))
     best = rows.groupBy("cutoff_date", "cutoff_time", "currency_pair").agg(F.max(tick_record()).alias("tick"))
     return best.select("cutoff_date", "cutoff_time", "currency_pair", "tick.event_id", "tick.rate")
 
@@ -187,7 +164,7 @@ def firing_windows(
 
 
 def _window_ticks(
-    valid: DataFrame, windows: DataFrame, lo: str, hi: str, key: str, width: int, count: int
+    valid: DataFrame, windows: DataFrame, lo: str, hi: str, key: str, width: int
 ) -> DataFrame:
     """Ticks joined to every window ``[lo, hi]`` that holds them (window length at most ``width``).
 
@@ -218,23 +195,25 @@ def replay_details(
     tz: str = NEW_YORK,
     horizon_ms: int = HORIZON_MS,
     tolerance_ms: int = TOLERANCE_MS,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame | None:
-    """The report every firing would have given, with working columns (``pct``, ``raw_pct``)."""
-    bounds = _grid_bounds(ticks, step)
+    """The report every firing would have given, with working columns (``pct``, ``raw_pct``).
+
+    The firings span the history's own times unless ``bounds`` names the first and last.
+    """
     fires = firing_windows(ticks, step=step, tz=tz, bounds=bounds)
     if fires is None:
         return None
-    count = (bounds[1] - bounds[0]) // step + 1
     valid = _valid_pairs(ticks)
     anchors = fires.select("anchor", (F.col("anchor") - F.lit(horizon_ms)).alias("a_lo")).distinct()
     cutoffs = fires.select("cutoff", (F.col("cutoff") - F.lit(tolerance_ms)).alias("c_lo")).distinct()
     current = (
-        _window_ticks(valid, anchors, "a_lo", "anchor", "anchor", max(horizon_ms, 1), count)
+        _window_ticks(valid, anchors, "a_lo", "anchor", "anchor", max(horizon_ms, 1))
         .groupBy("anchor", "currency_pair")
         .agg(F.max(tick_record()).alias("current"))
     )
     base = (
-        _window_ticks(valid, cutoffs, "c_lo", "cutoff", "cutoff", max(tolerance_ms, 1), count)
+        _window_ticks(valid, cutoffs, "c_lo", "cutoff", "cutoff", max(tolerance_ms, 1))
         .groupBy("cutoff", "currency_pair")
         .agg(F.max(tick_record()).alias("base"))
     )
@@ -277,6 +256,65 @@ def replay_change_table(ticks: DataFrame, table: DataFrame, **replay_args) -> Da
     )
 
 
+def refused_changes(ticks: DataFrame, **replay_args) -> DataFrame:
+    """The replayed report rows that do not fit the change table, with firing time and reason."""
+    checked = conform_changes(replay_changes(ticks, **replay_args), min_pair_chars=1)
+    return checked.where(~F.col("ok")).drop("ok")
+
+
+def backfill_restatements(ticks: DataFrame, late: DataFrame, *, step: int = HOUR_MS, **replay_args) -> DataFrame:
+    """The replayed report rows that ``late`` ticks add, remove or change once they join ``ticks``.
+
+    Both replays share the firings of the whole history, so a report also
+    counts as changed at firings that only the late ticks reach.
+    """
+    every = ticks.unionByName(late.select(*ticks.columns))
+    bounds = _grid_bounds(every, step)
+    sides = [replay_changes(rows, step=step, bounds=bounds, **replay_args) for rows in (ticks, every)]
+    old, new = (
+        side.select("fire_time", "ccy_couple", F.col("rate").alias(f"{age}_rate"), F.col("change").alias(f"{age}_change"))
+        for age, side in zip(("old", "new"), sides, strict=True)
+    )
+    both = old.join(new, ["fire_time", "ccy_couple"], "full_outer")
+    status = (
+        F.when(F.col("old_change").isNull(), "added")
+        .when(F.col("new_change").isNull(), "removed")
+        .when((F.col("old_rate") != F.col("new_rate")) | (F.col("old_change") != F.col("new_change")), "changed")
+    )
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        "fire_time", "ccy_couple", "status", "old_rate", "old_change", "new_rate", "new_change"
+    )
+
+
+def cross_rate_check(ticks: DataFrame, *, minute_ms: int = 60_000) -> DataFrame:
+    """Each quoted cross rate beside the product of its two legs in the same minute.
+
+    Pairs count when they are six capital letters, base currency first.  The
+    raw ticks shrink to one rate per pair and minute before any join, and each
+    join is on the minute and a currency.
+    """
+    minute = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(minute_ms))
+    quoted = _valid_pairs(ticks).where(F.col("currency_pair").rlike(r"\A[A-Z]{6}\z"))
+    rates = quoted.groupBy(minute.alias("minute_start"), "currency_pair").agg(F.max(tick_record()).alias("tick"))
+    base, quote = F.substring("currency_pair", 1, 3), F.substring("currency_pair", 4, 3)
+    rates = rates.where(base != quote)
+    first = rates.select("minute_start", base.alias("x"), quote.alias("via"), F.col("tick.rate").alias("first_leg"))
+    second = rates.select("minute_start", base.alias("via"), quote.alias("z"), F.col("tick.rate").alias("second_leg"))
+    cross = rates.select(
+        "minute_start", base.alias("x"), quote.alias("z"), F.col("tick.rate").alias("cross_rate"),
+        F.col("currency_pair").alias("cross_pair"),
+    )
+    product = F.col("first_leg").cast("double") * F.col("second_leg").cast("double")
+    return (
+        first.join(second, ["minute_start", "via"])
+        .join(cross, ["minute_start", "x", "z"])
+        .select(
+            "minute_start", "cross_pair", "via", "cross_rate", "first_leg", "second_leg",
+            (F.col("cross_rate").cast("double") / product).alias("ratio"),
+        )
+    )
+
+
 def minute_rate_bars(ticks: DataFrame, *, minute_ms: int = 60_000) -> DataFrame:
     """One-minute OHLC bars per pair from valid quotes.
 

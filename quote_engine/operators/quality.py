@@ -112,9 +112,8 @@ def late_ticks(ticks: DataFrame) -> DataFrame:
 
     Each row gets the largest event time among the pair's rows with a smaller
     id (a range frame on the id, so copies of the id itself are left out),
-    from one id-bucketed scan.  An id counts once, as its copy with the
-    smallest event time (then the smallest pair text): that copy is judged
-    in its own pair.  Only copies of flagged ids are gathered to find it.
+    from one id-bucketed scan.  An id that occurs under several pairs is
+    judged in each of them, and once in each, by its earliest copy there.
     """
     rows = ticks.where(F.col("event_time").isNotNull() & F.col("currency_pair").isNotNull()).select(
         "currency_pair", "event_id", "event_time"
@@ -125,12 +124,9 @@ def late_ticks(ticks: DataFrame) -> DataFrame:
         how="max", name="newer_time", strictly_smaller=True,
     )
     late = scanned.where(F.col("newer_time") > F.col("event_time"))
-    copies = rows.join(late.select("event_id").distinct(), "event_id", "left_semi")
-    first = copies.groupBy("event_id").agg(F.min(F.struct("event_time", "currency_pair")).alias("first"))
-    judged = late.join(first, "event_id").where(
-        (F.col("event_time") == F.col("first.event_time")) & (F.col("currency_pair") == F.col("first.currency_pair"))
+    per_id = late.groupBy("event_id", "currency_pair").agg(
+        F.min("event_time").alias("event_time"), F.max("newer_time").alias("newer_time")
     )
-    per_id = judged.groupBy("event_id", "currency_pair", "event_time").agg(F.max("newer_time").alias("newer_time"))
     return per_id.select(
         "event_id",
         "currency_pair",

@@ -1,12 +1,14 @@
--- Ticks that arrived after a newer tick of the same pair, by id order.  An id counts once, as its copy with the
--- smallest event time (then the smallest pair text), judged against the rows of that copy's pair with smaller ids.
-WITH r AS (SELECT * FROM quote_ticks WHERE event_time IS NOT NULL AND currency_pair IS NOT NULL),
-ids AS (SELECT currency_pair, event_id, max(event_time) AS tmax FROM r GROUP BY ALL),
+-- Ticks that arrived after a newer tick of the same pair, by id order.  An id counts once in each pair it occurs under,
+-- as its earliest copy there, judged against the pair's rows with smaller ids.
+WITH ids AS (
+    SELECT event_id, currency_pair, min(event_time) AS first_time, max(event_time) AS last_time
+    FROM quote_ticks WHERE event_time IS NOT NULL AND currency_pair IS NOT NULL GROUP BY ALL
+),
 s AS (
-    SELECT *, max(tmax) OVER (PARTITION BY currency_pair ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer
+    SELECT *, max(last_time) OVER (
+        PARTITION BY currency_pair ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS newer
     FROM ids
-),
-rep AS (SELECT event_id, min({'t': event_time, 'p': currency_pair}) AS f FROM r GROUP BY event_id)
-SELECT rep.event_id, rep.f.p AS currency_pair, rep.f.t AS event_time, s.newer - rep.f.t AS lateness_ms
-FROM rep JOIN s ON s.event_id = rep.event_id AND s.currency_pair = rep.f.p
-WHERE s.newer > rep.f.t
+)
+SELECT event_id, currency_pair, first_time AS event_time, newer - first_time AS lateness_ms
+FROM s WHERE newer > first_time

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quote_engine.operators import approx, history, latency, messages, quality, report, ticks
 from quote_engine.session import scratch_path
 from quote_engine.sources import tick_table
+from quote_engine.sources.firing_rejects import read_firing_rejects, write_firing_rejects
 from quote_engine.sources.tables import read_changes, read_csv_lines, read_messages, read_ticks
 
 
@@ -169,6 +170,23 @@ def replay_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.replay_change_table(read_ticks(spark, data_dir), read_changes(spark, data_dir))
 
 
+def change_table_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows that the hourly upserts over the whole history refused, read back from the rejects output."""
+    path = scratch_path(spark, "change_table_rejects")
+    write_firing_rejects(history.refused_changes(read_ticks(spark, data_dir)), path)
+    return read_firing_rejects(spark, path)
+
+
+def backfill_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past hourly report rows that change once the tick files are loaded into the history."""
+    return history.backfill_restatements(read_ticks(spark, data_dir), load_tick_files(spark, data_dir))
+
+
+def cross_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's quoted cross rates against the product of their two legs."""
+    return history.cross_rate_check(read_ticks(spark, data_dir))
+
+
 # Rate messages and the board.
 
 

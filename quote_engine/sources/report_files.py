@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 from quote_engine.functions.numeric import plain_decimal_text
 
 
+#: Makes the CSV writer put out each line as it is: its special characters are ones that no report holds.
+_WHOLE_LINES = {
+    "sep": "\u0001",
+    "quote": "\u0002",
+    "comment": "\u0003",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def report_lines(report: DataFrame) -> DataFrame:
     """One line per row: the pair exactly as it is, the rate with 5 decimals, and the change text."""
     return report.select(F.concat_ws(",", "ccy_couple", plain_decimal_text("rate", 5), "change").alias("value"))
@@ -38,7 +48,8 @@ def write_report_csv(report: DataFrame, folder: str, firing: str, key_header: st
     if not _is_written(spark, path):
         header = spark.createDataFrame([(0, _header(key_header))], "part int, value string")
         lines = header.unionByName(report_lines(report).withColumn("part", F.lit(1)))
-        lines.repartition(1).sortWithinPartitions("part").select("value").write.mode("overwrite").text(path)
+        lines = lines.repartition(1).sortWithinPartitions("part").select("value")
+        lines.write.mode("overwrite").options(**_WHOLE_LINES).csv(path)
     return path
 
 

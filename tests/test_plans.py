@@ -4,11 +4,13 @@ import contextlib
 import inspect
 import io
 import os
+from decimal import Decimal
 
 import pytest
 
 from quote_engine.operators import history
 from quote_engine.plans import queries
+from quote_engine.schemas import TICKS
 from quote_engine.sources.report_files import read_report_csv, write_report_csv
 from quote_engine.sources.tables import read_ticks
 
@@ -45,12 +47,19 @@ def test_batch_jobs_run_in_the_jvm(spark, data_root, name):
     assert not any(node in text for node in PYTHON_NODES), name
 
 
-def test_daily_cutoffs_join_path_matches_pushed_path(spark, data_root, monkeypatch):
+def test_daily_cutoffs_without_pushed_ranges(spark, data_root, monkeypatch):
     ticks = read_ticks(spark, os.path.join(data_root, "odd"))
     pushed = {tuple(r) for r in history.daily_cutoff_rates(ticks).collect()}
     monkeypatch.setattr(history, "MAX_PUSHED_WINDOWS", 0)
-    joined = {tuple(r) for r in history.daily_cutoff_rates(ticks).collect()}
-    assert pushed == joined and pushed
+    assert {tuple(r) for r in history.daily_cutoff_rates(ticks).collect()} == pushed and pushed
+
+
+def test_daily_cutoffs_survive_a_time_off_the_calendar(spark, data_root):
+    """One tick in microseconds instead of milliseconds leaves the other dates as they are."""
+    ticks = read_ticks(spark, os.path.join(data_root, "odd"))
+    stray = spark.createDataFrame([(1, 1_741_219_201_654_000, "USDJPY", Decimal("1.5"))], TICKS)
+    usual = {tuple(r) for r in history.daily_cutoff_rates(ticks).collect()}
+    assert {tuple(r) for r in history.daily_cutoff_rates(ticks.unionByName(stray)).collect()} == usual and usual
 
 
 def test_report_csv_keeps_header_and_text(spark, scratch):
@@ -65,8 +74,8 @@ def test_report_csv_keeps_header_and_text(spark, scratch):
     empty = write_report_csv(report.limit(0), scratch, 2)
     texts = [open(os.path.join(empty, f), encoding="utf-8").read() for f in os.listdir(empty) if f.endswith(".csv")]
     assert texts == ["ccy_couple,rate,change\n"]
-    with pytest.raises(Exception):
-        write_report_csv(report, scratch, 1, "currency_pair")
+    assert write_report_csv(report.limit(0), scratch, 1, "currency_pair") == path
+    assert [f for f in os.listdir(path) if f.endswith(".csv")] == files
 
 
 @pytest.mark.parametrize("name", ["rate_changes", "daily_cutoff_rates", "pair_tick_counts", "anchor_time"])
