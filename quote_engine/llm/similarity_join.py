@@ -1,8 +1,8 @@
 """Finds documents whose word n-grams are mostly the same.
 
-MinHash signatures are cut into bands. Texts that agree on a whole band meet in a shuffle on the band's hash, and each
-is compared with the first texts of its bucket on their full n-gram sets. Equal sets count as one text throughout, and
-a bucket gives a few pairs for each member, so groups of copies cost no more than other documents.
+MinHash signatures are cut into bands. Texts that agree on a whole band share a bucket, and all texts of a bucket are
+compared with each other on their full n-gram sets. Equal sets count as one text throughout, so copies cost no more than
+other documents. Large buckets are compared part by part in many tasks, which pass on sums instead of pairs.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from quote_engine.session import stored
 TARGET_RECALL = 0.9995
 #: Rows of a band: more rows mean fewer chance meetings, but more bands for the same recall.
 BAND_ROWS = 5
-#: Texts of a bucket that each of its members is compared with.
-LEADERS = 2
+#: A bucket is cut into parts of about so many texts, or n-grams if these are more.
+PART_TEXTS = 256
+PART_GRAMS = 1_000_000
 #: Words hashed at once.
 SLICE_WORDS = 2_000_000
 
@@ -73,48 +74,103 @@ def band_hashes(grams: np.ndarray, bands: int, rows: int, salts: np.ndarray) ->
 
 
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """``id``, ``text_hash``, ``set_key`` (of the n-gram set; null for a text without words) and ``bands`` of each row."""
+    """``id``, ``text_hash``, ``set_key`` (of the n-gram set; null without words), ``n_grams`` and ``bands`` of each row."""
     salts = np.random.default_rng(11).integers(0, 2**32, (2, bands * rows), dtype=np.uint32) | np.uint32(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, hashes = [], []
+            keys, sizes, hashes = [], [], []
             for start in range(0, batch.num_rows, 256):
                 for grams in ngram_sets(batch.column(2).slice(start, 256), n):
                     keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).hexdigest() if len(grams) else None)
+                    sizes.append(len(grams))
                     hashes.append(band_hashes(grams, bands, rows, salts) if len(grams) else [])
-            columns = [pa.array(keys, pa.string()), pa.array(hashes, pa.list_(pa.int64()))]
-            yield pa.record_batch([*batch.columns[:2], *columns], names=["id", "text_hash", "set_key", "bands"])
+            columns = [pa.array(keys, pa.string()), pa.array(sizes, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))]
+            yield pa.record_batch([*batch.columns[:2], *columns], names=["id", "text_hash", "set_key", "n_grams", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
     texts = docs.select("id", F.xxhash64("text").alias("text_hash"), "text")
-    return texts.mapInArrow(sign, f"id {kind}, text_hash long, set_key string, bands array<long>")
-
-
-def similarities(pairs: DataFrame, n: int) -> DataFrame:
-    """``a``, ``b`` and the Jaccard ``similarity`` of the n-gram sets of ``text_a`` and ``text_b``."""
+    return texts.mapInArrow(sign, f"id {kind}, text_hash long, set_key string, n_grams long, bands array<long>")
+
+
+def common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many members each of the sets numbered in ``left`` shares with each of those in ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    repeated = times[code] > 1
+    owner, column = owner[repeated], (np.cumsum(times > 1) - 1)[code[repeated]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        first, last = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((len(sets), column[last - 1] - start + 1), dtype=np.float32)
+        has[owner[first:last], column[first:last] - start] = 1
+        counts += has[left] @ has[right].T
+    return counts
+
+
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links connect it to."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = np.array([start] if first[start] < 0 else [], dtype=int)
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
+
+
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``node``, ``band``, ``hash`` and ``parts`` for every text in a bucket with others.
+
+    Of buckets with the same texts only the one of the first band is kept. Large buckets are to be cut into ``parts``.
+    """
+    members = texts.select("node", "n_grams", F.posexplode("bands").alias("band", "hash"))
+    texts_in = [F.bit_xor(F.xxhash64(F.lit(salt), "node")).alias(f"key{salt}") for salt in (0, 1)]
+    parts = F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("n_grams") / PART_GRAMS)).cast("int").alias("parts")
+    buckets = members.groupBy("band", "hash").agg(F.count("*").alias("size"), parts, *texts_in).where("size > 1")
+    buckets = buckets.groupBy("size", "key0", "key1").agg(F.min(F.struct("band", "hash", "parts")).alias("bucket"))
+    return members.select("node", "band", "hash").join(buckets.select("bucket.*"), ["band", "hash"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for start in range(0, batch.num_rows, 256):
-                left, right = (ngram_sets(batch.column(k).slice(start, 256), n) for k in (2, 3))
-                for x, y in zip(left, right, strict=True):
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    found.append(common / max(len(x) + len(y) - common, 1))
-            yield pa.record_batch([*batch.columns[:2], pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, similarity double")
+def bucket_links(places: DataFrame, texts: DataFrame, threshold: float, n: int) -> DataFrame:
+    """Compares all texts that share a bucket: ``a``, a text ``b`` it is connected to, and ``n_links``, once for each part met.
 
+    Every two parts of a bucket meet in a task of their own. A pair counts in the first band it shares only, so the sums
+    of ``n_links`` are exact, and no row is made for a pair.
+    """
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` of ``node`` numbers: each text with the first ones of every bucket it is in."""
-    members = texts.select("node", F.posexplode("bands").alias("band", "hash"))
-    order = Window.partitionBy("band", "hash").orderBy("node")
-    leaders = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS)
-    leaders = leaders.select("band", "hash", F.col("node").alias("b"))
-    pairs = members.join(leaders, ["band", "hash"]).where("node > b")
-    return pairs.select(F.col("node").alias("a"), "b").distinct()
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        band, low, high = (table[name][0].as_py() for name in ("band", "low", "high"))
+        part, nodes = table["part"].to_numpy(), table["node"].to_numpy()
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        new = np.ones((len(left), len(right)), dtype=bool) if low < high else left[:, None] < right
+        for earlier in range(band):
+            new &= bands[left, earlier][:, None] != bands[right, earlier]
+        left, right, new = left[new.any(axis=1)], right[new.any(axis=0)], new[new.any(axis=1)][:, new.any(axis=0)]
+        used = np.union1d(left, right)
+        linked = np.zeros((len(used), len(used)), dtype=bool)
+        if len(used):
+            chosen = table["text"].combine_chunks().take(pa.array(used))
+            sets = [own for start in range(0, len(used), 256) for own in ngram_sets(chosen.slice(start, 256), n)]
+            sizes = np.array([len(own) for own in sets])
+            left, right = np.searchsorted(used, left), np.searchsorted(used, right)
+            common = common_counts(sets, left, right)
+            linked[np.ix_(left, right)] = new & (common / (sizes[left][:, None] + sizes[right] - common) >= threshold)
+            linked |= linked.T
+        degrees = linked.sum(axis=1)
+        some = degrees > 0
+        columns = [nodes[used][some], nodes[used][first_linked(linked)][some], degrees[some]]
+        return pa.table([pa.array(column, pa.int64()) for column in columns], names=["a", "b", "n_links"])
+
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    met = places.select("node", "band", "hash", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    met = met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+    met = met.join(texts, "node").groupBy("band", "hash", "low", "high")
+    return met.applyInArrow(compare, "a long, b long, n_links long")
 
 
 def similar_classes(docs: DataFrame, threshold: float, n: int, id_col: str, text_col: str) -> DataFrame:
@@ -124,17 +180,13 @@ def similar_classes(docs: DataFrame, threshold: float, n: int, id_col: str, text
     texts = signed.where("set_key IS NOT NULL").dropDuplicates(["set_key"])
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "similarity_join")
 
-    pairs = stored(candidate_pairs(texts), "similarity_join")
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = texts.join(nodes, "node").select("node", "text_hash")
+    places = stored(shared_buckets(texts), "similarity_join")
+    wanted = texts.join(places.select("node").distinct(), "node").select("node", "text_hash", "bands")
     found = rows.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash")
-    found = stored(found.dropDuplicates(["node"]).select("node", "text"), "similarity_join")
-    both = pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(found.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    links = stored(similarities(both, n).where(F.col("similarity") >= threshold), "similarity_join")
+    found = stored(found.dropDuplicates(["node"]).select("node", "bands", "text"), "similarity_join")
+    links = stored(bucket_links(places, found, threshold, n), "similarity_join")
 
-    ends = links.select(F.col("a").alias("node")).unionAll(links.select("b"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     classes = texts.join(connected_components(links.select("a", "b")), "node", "left").join(degrees, "node", "left")
     classes = classes.select("set_key", F.coalesce("component", "node").alias("class"), "n_links")
     placed = signed.select("id", "text_hash", "set_key").join(classes, "set_key", "left")
@@ -148,9 +200,8 @@ def join_similar(
 
     Texts are linked when the Jaccard similarity of their sets of ``n`` consecutive words is at least the threshold.
     Words are split at white space. ``class_id`` is the least id of all documents that links connect, copies included;
-    ``n_links`` counts the other different texts that the document's text was compared with and linked to. Documents
-    without words, null texts among them, are a class each. Repeated rows and repeated ids are judged row by row. Other
-    columns are left out.
+    ``n_links`` counts the other different texts that the document's text is linked to. Documents without words, null
+    texts among them, are a class each. Repeated rows and repeated ids are judged row by row. Other columns are left out.
 
     The expected recall of a pair at the threshold is ``TARGET_RECALL``, and higher for closer pairs.
     """

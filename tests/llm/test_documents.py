@@ -156,6 +156,28 @@ def test_similar_texts_share_a_class(spark):
     assert join_similar(docs.limit(0)).count() == 0
 
 
+def test_every_link_of_a_large_group_counts(spark):
+    """Made-up variants of one text, most pairs of which are just above the threshold."""
+    rng = random.Random(3)
+    base = [f"w{n}" for n in range(200)]
+    texts = []
+    for _ in range(600):
+        own = list(base)
+        for place in rng.sample(range(200), 2):
+            own[place] = f"x{rng.randrange(10**9)}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["n_links"] for row in join_similar(docs).collect()}
+    sets = [grams(text) for text in texts]
+    links = Counter()
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if len(x & y) >= 0.8 * len(x | y):
+                links.update((a, b))
+    assert all(found[n] <= links[n] for n in found)
+    assert sum(found.values()) >= 0.999 * links.total()
+
+
 def test_band_count_reaches_the_recall():
     for threshold in (0.5, 0.8, 0.9):
         bands = band_count(threshold, 5, 0.999)
