@@ -39,23 +39,52 @@ SIDE_NAMES = frozenset(
 )
 #: A page's header is side content; an article's own header holds its title.
 HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
-WORD = re.compile(r"[a-z]+")
+#: Words that only say where a named block stands. Any other word gives the name a meaning of its own: has-sidebar.
+PLACE_NAMES = frozenset(
+    "area article bar block bottom box container global inner left link links list main mobile page panel post primary "
+    "right secondary section site top user wrap wrapper".split()
+)
+#: Adverts and reader comments are side content however long they are.
+NEVER_MAIN = frozenset("ad ads advert advertisement advertising adverts comment comments disqus replies respond sponsored".split())
+WORD = re.compile(r"[a-z][a-z0-9]*")
+
+
+def has_name(block: Block, wanted: frozenset[str]) -> bool:
+    """Whether a whole class, id or role is one of these words, alone or with words for side content and places."""
+    for name in block.names.split():
+        words = set(WORD.findall(name))
+        if words & wanted and words <= SIDE_NAMES | HEADER_NAMES | PLACE_NAMES:
+            return True
+    return False
 
 
 def is_side(block: Block, in_article: bool) -> bool:
-    words = set(WORD.findall(block.names))
-    if block.tag in SIDE_TAGS or words & SIDE_NAMES:
+    if block.tag in SIDE_TAGS or has_name(block, SIDE_NAMES):
         return block.tag not in ("html", "body", "main")
-    return not in_article and (block.tag == "header" or bool(words & HEADER_NAMES)) and block.tag not in ("html", "body")
+    return not in_article and (block.tag == "header" or has_name(block, HEADER_NAMES)) and block.tag not in ("html", "body")
+
+
+def bulk_blocks(tree: Block) -> set[int]:
+    """Identities of the blocks that hold most of the page's text, which no name or form makes side content."""
+    blocks, above, sizes = [tree], [0], []
+    for place, block in enumerate(blocks):
+        sizes.append(sum(len(part.strip()) for part in block.parts if isinstance(part, str)))
+        for inner in block.blocks():
+            if (inner.tag == "form" or inner.tag not in SIDE_TAGS) and not has_name(inner, NEVER_MAIN):
+                blocks.append(inner)
+                above.append(place)
+    for place in range(len(blocks) - 1, 0, -1):
+        sizes[above[place]] += sizes[place]
+    return {id(block) for block, size in zip(blocks, sizes, strict=True) if 2 * size > sizes[0]}
 
 
-def main_parts(tree: Block) -> list[Block]:
+def main_parts(tree: Block, bulk: set[int]) -> list[Block]:
     """The page's articles; without any its main element; without either the whole page."""
     found: dict[str, list[Block]] = {"article": [], "main": []}
     todo = [tree]
     while todo:
         block = todo.pop()
-        if is_side(block, False) and block.tag != "header":
+        if is_side(block, False) and block.tag != "header" and id(block) not in bulk:
             continue
         kind = "article" if block.tag == "article" or "articlebody" in block.names else block.tag
         if block.tag == "main" or block.names == "main":
@@ -69,8 +98,8 @@ def main_parts(tree: Block) -> list[Block]:
 
 def page_text(tree: Block, template: set[int]) -> str:
     """Texts of the main part's blocks, one a line, without side content and the blocks whose identity is given."""
-    lines = [""]
-    for main in main_parts(tree):
+    lines, bulk = [""], bulk_blocks(tree)
+    for main in main_parts(tree, bulk):
         todo: list[tuple[Block | str | None, bool]] = [(main, main.tag != "root")]
         while todo:
             part, in_article = todo.pop()
@@ -78,7 +107,7 @@ def page_text(tree: Block, template: set[int]) -> str:
                 lines[-1] += part
             elif part is None:
                 lines.append("")
-            elif part is main or not is_side(part, in_article):
+            elif part is main or id(part) in bulk or not is_side(part, in_article):
                 in_article = in_article or part.tag == "article"
                 own = id(part) not in template
                 parts = [x for x in part.parts if own or isinstance(x, Block)]

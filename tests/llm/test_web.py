@@ -72,6 +72,17 @@ def test_template_of_a_host_is_left_out(spark):
     assert rows[51] == rows[52] == "" and len(rows) == len(pages)
 
 
+def test_wrappers_named_after_side_content_stay():
+    text = "<p>A long enough line of the article."
+    for page in (
+        f'<body><div class="site has-sidebar"><div>{text}</div><div class="sidebar">Side</div></div>',
+        f'<body><article class="post tag-social">{text}</article><div class="main-menu">Menu</div>',
+        f'<body><form id="aspnetForm"><nav>Menu</nav><div>{text}</div></form>',
+        f'<body><div class="widget">{text}<div class="ad">{"Buy this now. " * 9}</div></div>',
+    ):
+        assert extract_text(page, None, None) == text[3:]
+
+
 def test_articles_are_whole(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/odd/pages.parquet")
     wanted = Counter()
