@@ -129,7 +129,10 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def training_rows(labelled: DataFrame, per_language: int, counts: dict[str, int]) -> list[tuple[str, bytes, bytes]]:
-    """Language, features and their relative frequencies of about ``per_language`` texts of each language."""
+    """Language, features and their relative frequencies of about ``per_language`` texts of each language.
+
+    ``counts`` holds the number of different texts of each language, as copies are left out.
+    """
     place = F.pmod(F.xxhash64("text"), F.lit(2**40)) / F.lit(float(2**40))
     share = F.lit(0.0)
     for language, count in counts.items():
@@ -160,17 +163,18 @@ def train_language_model(
 ) -> LanguageModel:
     """Fits a model on the rows with a text that has letters and a language.
 
-    Document frequencies come from all those rows. The weights are fitted on about ``training_texts`` of them, the same
-    number for each language, and a fifth of these sets the temperature instead. Without any such row the model knows
+    Document frequencies come from all those rows. The weights are fitted on about ``training_texts`` different texts, the
+    same number for each language, and a fifth of these sets the temperature instead. Without any such row the model knows
     no language and answers ``und``.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_rows"), F.count_distinct(F.xxhash64("text")).alias("n_texts")).collect()
+    counts = {row["lang"]: row["n_texts"] for row in sizes}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((2 * BUCKETS, 0), dtype=np.float32), np.zeros(0), 1.0)
-    idf = SCALE * np.log1p(sum(counts.values()) / (1 + document_frequencies(labelled.select("text"))))
+    idf = SCALE * np.log1p(sum(row["n_rows"] for row in sizes) / (1 + document_frequencies(labelled.select("text"))))
     rows = training_rows(labelled, max(training_texts // len(languages), 1), counts)
 
     leader = FollowTheLeader(2 * BUCKETS + 1, len(languages))

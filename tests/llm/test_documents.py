@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quote_engine.llm import language
 from quote_engine.llm.components import connected_components
 from quote_engine.llm.language import held_out, identify_languages, train_language_model
 from quote_engine.llm.quality_rules import COUNTS, judge_documents
@@ -94,6 +95,15 @@ def test_held_out_accuracy(documents):
     assert np.mean(model.weights == 0) > 0.5
 
 
+def test_copies_leave_a_language_its_training_texts(spark, monkeypatch):
+    rows = [("aa", "the same text")] * 3000 + [(lang, f"text {lang} {n}") for lang in ("aa", "bb") for n in range(400)]
+    used, training_rows = [], language.training_rows
+    monkeypatch.setattr(language, "training_rows", lambda *args: used.extend(training_rows(*args)) or used)
+    train_language_model(spark.createDataFrame(rows, "lang string, text string"), training_texts=400)
+    counts = Counter(row[0] for row in used)
+    assert 150 < counts["aa"] < 250 and 150 < counts["bb"] < 250
+
+
 def test_language_of_odd_texts(odd_docs, documents):
     model = train_language_model(documents)
     for row in identify_languages(odd_docs, model, ["doc_id", "text"]).collect():
