@@ -7,8 +7,8 @@ content. What a page itself marks as navigation, advert, form, notice or reader
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from quote_engine.llm.page_tree import Block, match_trees, numbered, parse_page
 from quote_engine.session import stored
 
-#: A model's block is template when at least so many other pages have it, and this share of them with the same text.
+#: A model's block is template when pages of at least so many other main texts have it, this share of them with its text.
 MIN_PAGES = 5
 SAME_SHARE = 0.8
 #: The model is the host's page whose size is nearest to this: small enough to align fast, with room for a template.
@@ -96,45 +96,59 @@ def main_parts(tree: Block, bulk: set[int]) -> list[Block]:
     return found["article"] or found["main"][:1] or [tree]
 
 
+def part_text(main: Block, template: set[int], bulk: set[int]) -> str:
+    """Texts of the blocks in one main part, one a line, without side content and the blocks whose identity is given."""
+    lines = [""]
+    todo: list[tuple[Block | str | None, bool]] = [(main, main.tag != "root")]
+    while todo:
+        part, in_article = todo.pop()
+        if isinstance(part, str):
+            lines[-1] += part
+        elif part is None:
+            lines.append("")
+        elif part is main or id(part) in bulk or not is_side(part, in_article):
+            in_article = in_article or part.tag == "article"
+            own = id(part) not in template
+            parts = [x for x in part.parts if own or isinstance(x, Block)]
+            todo += [(x, in_article) for x in [None, *reversed(parts), None]]
+        else:
+            lines.append("")
+    return "\n".join(line for line in (" ".join(line.split()) for line in lines) if line)
+
+
 def page_text(tree: Block, template: set[int]) -> str:
-    """Texts of the main part's blocks, one a line, without side content and the blocks whose identity is given."""
-    lines, bulk = [""], bulk_blocks(tree)
+    """Texts of all main parts. An article that consists of template blocks only keeps them."""
+    bulk, texts = bulk_blocks(tree), []
     for main in main_parts(tree, bulk):
-        todo: list[tuple[Block | str | None, bool]] = [(main, main.tag != "root")]
-        while todo:
-            part, in_article = todo.pop()
-            if isinstance(part, str):
-                lines[-1] += part
-            elif part is None:
-                lines.append("")
-            elif part is main or id(part) in bulk or not is_side(part, in_article):
-                in_article = in_article or part.tag == "article"
-                own = id(part) not in template
-                parts = [x for x in part.parts if own or isinstance(x, Block)]
-                todo += [(x, in_article) for x in [None, *reversed(parts), None]]
-            else:
-                lines.append("")
-    return "\n".join(line for line in (" ".join(line.split()) for line in lines) if line)
+        text = part_text(main, template, bulk)
+        if not text and template and (main.tag == "article" or "articlebody" in main.names):
+            text = part_text(main, set(), bulk)
+        texts.append(text)
+    return "\n".join(filter(None, texts))
+
+
+def text_key(tree: Block) -> int:
+    """A 64-bit hash of the page's main text as its own markup shows it."""
+    digest = hashlib.blake2b(page_text(tree, set()).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
 
 
 @lru_cache(maxsize=64)
-def _model(source: str) -> tuple[Block, dict[int, int]]:
+def _model(source: str) -> tuple[Block, dict[int, int], int]:
     tree = parse_page(source)
-    return tree, numbered(tree)
+    return tree, numbered(tree), text_key(tree)
 
 
-def slot_counts(pages: Iterator[tuple[str, str, str]]) -> Counter:
-    """How often each (host, slot of the model) was met, as kind 0, and how often with the model's text, as kind 1."""
-    counts: Counter = Counter()
-    for host, source, model_source in pages:
-        if source == model_source:
-            continue
-        model, places = _model(model_source)
-        for known, block in match_trees(model, parse_page(source)):
-            if text := known.own_text():
-                counts[host, places[id(known)], 0] += 1
-                counts[host, places[id(known)], 1] += text == block.own_text()
-    return counts
+def met_slots(source: str, model_source: str) -> tuple[int, list[int]] | None:
+    """The page's text key, and twice the number of each slot of the model it has, plus one if the slot's text is the same.
+
+    None for a page with the model's main text, which cannot tell template from content.
+    """
+    model, places, model_key = _model(model_source)
+    if source == model_source or (key := text_key(tree := parse_page(source))) == model_key:
+        return None
+    pairs = [(places[id(known)], known.own_text(), block.own_text()) for known, block in match_trees(model, tree)]
+    return key, sorted(2 * place + (text == own) for place, text, own in pairs if text)
 
 
 def extract_text(source: str | None, model_source: str | None, template: list[int] | None) -> str:
@@ -144,7 +158,7 @@ def extract_text(source: str | None, model_source: str | None, template: list[in
     tree = parse_page(source)
     fixed: set[int] = set()
     if model_source and template:
-        model, places = _model(model_source)
+        model, places, _ = _model(model_source)
         slots = set(template)
         for known, block in match_trees(model, tree):
             if places[id(known)] in slots and known.own_text() == block.own_text():
@@ -160,9 +174,10 @@ def extract_pages(pages: DataFrame, keep: list[str], url_col: str = "url", html_
     """The columns ``keep`` with the page's main ``text`` for every row; an empty string if it has none.
 
     Null and empty pages have no text. Pages without a host, and pages of hosts with few pages, are judged by their own
-    markup alone. Repeated pages count as often as they occur. ``keep`` must not hold ``text``.
+    markup alone. Pages with the same main text count once when template is told from content. ``keep`` must not hold ``text``.
 
-    Pages are aligned in place, twice: once to count which slots vary, once to extract. Only counts are shuffled.
+    Pages are aligned in place, twice: once to count which slots vary, once to extract. Only slot numbers and counts are
+    shuffled.
     """
     host = F.nullif(F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(*keep, host.alias("host"), F.col(html_col).cast("string").alias("_html"))
@@ -173,16 +188,20 @@ def extract_pages(pages: DataFrame, keep: list[str], url_col: str = "url", html_
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = slot_counts(zip(*(column.to_pylist() for column in batch.columns), strict=True))
-            if counts:
-                hosts, slots, kinds = zip(*counts, strict=True)
-                columns = [pa.array(hosts), pa.array(slots, pa.int32()), pa.array(kinds, pa.int32())]
-                yield pa.record_batch([*columns, pa.array(counts.values(), pa.int64())], names=["host", "slot", "kind", "n"])
-
-    counts = _with_models(filled, models, chars).select("host", "_html", "model")
-    counts = counts.mapInArrow(count, "host string, slot int, kind int, n long").groupBy("host", "slot")
-    counts = counts.agg(*(F.sum(F.when(F.col("kind") == kind, F.col("n"))).alias(f"n{kind}") for kind in (0, 1)))
-    fixed = counts.where((F.col("n0") >= MIN_PAGES) & (F.col("n1") >= SAME_SHARE * F.col("n0")))
+            hosts, keys, slots = [], [], []
+            for host, source, model_source in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if met := met_slots(source, model_source):
+                    hosts.append(host)
+                    keys.append(met[0])
+                    slots.append(met[1])
+            columns = [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(slots, pa.list_(pa.int32()))]
+            yield pa.record_batch(columns, names=["host", "text_key", "slots"])
+
+    met = _with_models(filled, models, chars).select("host", "_html", "model")
+    met = met.mapInArrow(count, "host string, text_key long, slots array<int>")
+    met = met.groupBy("host", "text_key").agg(F.min("slots").alias("slots")).select("host", F.explode("slots").alias("met"))
+    counts = met.groupBy("host", F.shiftright("met", 1).alias("slot")).agg(F.count("*").alias("n"), F.sum(F.col("met") % 2).alias("same"))
+    fixed = counts.where((F.col("n") >= MIN_PAGES) & (F.col("same") >= SAME_SHARE * F.col("n")))
     templates = models.join(fixed.groupBy("host").agg(F.collect_list("slot").alias("template")), "host")
     templates = stored(templates, "extraction")
 

@@ -72,6 +72,18 @@ def test_template_of_a_host_is_left_out(spark):
     assert rows[51] == rows[52] == "" and len(rows) == len(pages)
 
 
+def test_versions_of_one_article_are_not_template(spark):
+    """Made-up pages: versions of one article that differ in a comment or an advert's number only, and other articles."""
+    page = '<body><div class="intro">Daily site</div><article><p>{}<p>{}</article><div class="ad">{}</div><!-- {} -->'
+    copies = [page.format("One story.", "It ends well.", n, n) for n in range(12)]
+    others = [page.format(f"Story {n}.", f"End {n}.", n, n) for n in range(2)]
+    rows = [(n, "http://a.example/", source) for n, source in enumerate(copies + others)]
+    rows += [(100 + n, "http://b.example/", source) for n, source in enumerate(copies)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), ["page_id"]).collect()
+    wanted = {12: "Story 0.\nEnd 0.", 13: "Story 1.\nEnd 1."}
+    assert {row["page_id"]: row["text"] for row in found} == {n: wanted.get(n, "One story.\nIt ends well.") for n, *_ in rows}
+
+
 def test_wrappers_named_after_side_content_stay():
     text = "<p>A long enough line of the article."
     for page in (
