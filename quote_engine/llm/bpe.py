@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quote_engine.llm.encoder import load_tokenizer
+from quote_engine.llm.encoder import CUT, byte_letters, load_tokenizer
 
 #: Words of a block, some texts more at most, and texts that are worked on at once.
 BLOCK_WORDS = 6_000_000
@@ -38,9 +38,7 @@ def tokenizer_parts(path: str) -> tuple[list[str], list[bytes]]:
     split = saved.get("pre_tokenizer") or {}
     if saved.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
         raise ValueError(f"{os.path.basename(path)} is not a plain byte-level BPE tokenizer")
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    byte_of = {letter: byte for byte, letter in byte_letters().items()}
     pieces = {number: bytes(byte_of[c] for c in piece) for piece, number in saved["model"]["vocab"].items()}
     added = {token["id"]: token["content"] for token in saved["added_tokens"]}
     pieces |= {number: text.encode() for number, text in added.items()}
@@ -48,10 +46,14 @@ def tokenizer_parts(path: str) -> tuple[list[str], list[bytes]]:
 
 
 def split_words(text: Column, added: list[str]) -> Column:
-    """The text's words in order; an added token is a word of its own wherever it stands."""
+    """The text's words in order; an added token is a word of its own wherever it stands.
+
+    Java may not know the newest letters yet. Texts with such characters are cut at white space only.
+    """
 
     def words(part: Column) -> Column:
-        return F.regexp_extract_all(part, F.lit(WORDS), F.lit(0))
+        known = F.regexp_extract_all(part, F.lit(WORDS), F.lit(0))
+        return F.when(part.rlike(r"\p{Cn}"), F.split(part, CUT.pattern, -1)).otherwise(known)
 
     if not added:
         return words(text)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from quote_engine.llm.encoder import chunk_encoder
 
-#: Bytes of ids handed to Spark at once.
+#: Texts encoded at once, and bytes of ids handed to Spark at once.
+SLICE_TEXTS = 200
 OUTPUT_BYTES = 8 << 20
 
 
@@ -75,8 +76,9 @@ def pack_documents(
                 columns = [pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())]
                 return pa.record_batch([keys, *columns, pa.array(total, pa.int64())], names=schema.names)
 
-            for number, text in enumerate(batch.column(1)):
-                tokens = encoder.encode_text(text.as_py()) + end
+            slices = (batch.column(1).slice(start, SLICE_TEXTS) for start in range(0, batch.num_rows, SLICE_TEXTS))
+            for number, encoded in enumerate(ids for texts in slices for ids in encoder.encode(texts.to_pylist())):
+                tokens = encoded + end
                 count = len(tokens) // 4
                 for first, width in binary_pieces(count, longest):
                     row.append(number)

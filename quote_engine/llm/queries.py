@@ -11,7 +11,9 @@ from quote_engine.llm.bpe import decode_documents, encode_documents
 from quote_engine.llm.extraction import extract_pages
 from quote_engine.llm.language import held_out, identify_languages, train_language_model
 from quote_engine.llm.packing import pack_documents
+from quote_engine.llm.pieces import decode_pieces, encode_pieces
 from quote_engine.llm.quality_rules import COUNTS, judge_documents
+from quote_engine.llm.resampling import resample_documents
 from quote_engine.llm.sharding import shard_documents
 from quote_engine.llm.similarity_join import join_similar
 from quote_engine.llm.url_filter import judge_urls
@@ -106,3 +108,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = extract_pages(table(spark, folder, "pages"), ["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pieced_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of pieces and digests of the piece ids and of the text decoded from them, for every document."""
+    path = tokenizer_path("piece_bpe_32k.model")
+    encoded = encode_pieces(table(spark, folder, "documents"), path, ["doc_id"])
+    decoded = decode_pieces(encoded, path, ["doc_id", "ids"])
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by its words' likeness to the benchmark texts, and its rank if it is drawn."""
+    docs, target = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    found = resample_documents(docs, target, percent=10, min_words=20, longest_run=1, buckets=10_000, seed=2024)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")

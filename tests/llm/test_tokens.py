@@ -99,3 +99,19 @@ def test_edits_of_a_table(odd_docs, tokenizer_file):
         assert (row["n_tokens"], row["text_chars"]) == (count(text), len(text))
     long = next(row for row in rows if row["text"] and row["text"].startswith("word word") and row["doc_id"] % 2)
     assert long["encoded_chars"] == 0
+
+
+def test_any_character_is_encoded_as_the_library_does(spark, tokenizer_file):
+    """Letters, marks and spaces of the whole code space, also those newer than Java's or Python's own tables."""
+    rng = random.Random(8)
+    points = [*range(0x20, 0x3000, 3), *range(0x870, 0x890), *range(0x3000, 0xD800, 97), *range(0xE000, 0x20000, 61)]
+    texts = [" ".join("".join(map(chr, rng.choices(points, k=3))) + "ab" * rng.randint(0, 1) for _ in range(3)) for _ in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = load_tokenizer(tokenizer_file(BYTES))
+    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    got = dict(encode_documents(docs, tokenizer_file(BYTES)).collect())
+    assert [texts[n] for n, ids in enumerate(wanted) if got[n] != ids] == []
+    for name in (BYTES, WORDS):
+        tokenizer, encoder = load_tokenizer(tokenizer_file(name)), ChunkEncoder(tokenizer_file(name))
+        wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)] == wanted
