@@ -196,12 +196,15 @@ def replay_details(
     horizon_ms: int = HORIZON_MS,
     tolerance_ms: int = TOLERANCE_MS,
     bounds: tuple[int, int] | None = None,
+    fires: DataFrame | None = None,
 ) -> DataFrame | None:
     """The report every firing would have given, with working columns (``pct``, ``raw_pct``).
 
-    The firings span the history's own times unless ``bounds`` names the first and last.
+    The firings span the history's own times unless ``bounds`` names the first and last, or ``fires`` lists them
+    with their anchors and cutoffs.
     """
-    fires = firing_windows(ticks, step=step, tz=tz, bounds=bounds)
+    if fires is None:
+        fires = firing_windows(ticks, step=step, tz=tz, bounds=bounds)
     if fires is None:
         return None
     valid = _valid_pairs(ticks)

@@ -25,14 +25,15 @@ BOARD_COLUMNS = ["position", "ccy_couple", "rate", "change", "partition", "offse
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def encode_messages(changes: DataFrame) -> DataFrame:
-    """One message per change-table row: key is the pair, value the JSON object, rate as a double."""
+def encode_messages(changes: DataFrame, *keep: str) -> DataFrame:
+    """One message per change-table row: key is the pair, value the JSON object, rate as a double; and columns to keep."""
     body = F.struct(
         F.col("ccy_couple"), F.col("rate").cast("double").alias("rate"), F.col("change")
     )
     return changes.select(
         F.encode("ccy_couple", "UTF-8").alias("key"),
         F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
+        *keep,
     )
 
 

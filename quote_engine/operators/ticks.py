@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quote_engine.functions.time import NEW_YORK, local_millis, local_time, previous_cutoff
@@ -197,3 +197,15 @@ def latest_valid_rates(ticks: DataFrame) -> DataFrame:
 
 def _empty_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.select("currency_pair", "event_id", "event_time", "rate").where(F.lit(False))
+
+
+def newest_quotes(ticks: DataFrame, n: int = 10) -> DataFrame:
+    """Each pair's ``n`` newest valid ticks, ``position`` 1 for the newest; equal rows count once.
+
+    Equal rows share a dense rank, so no distinct pass is needed before it, and Spark limits every pair to its ``n``
+    newest ticks before the shuffle as well as after it.
+    """
+    valid = ticks.where(is_valid() & F.col("currency_pair").isNotNull() & F.col("event_time").isNotNull())
+    newest = Window.partitionBy("currency_pair").orderBy(*[F.col(c).desc() for c in ("event_time", "event_id", "rate")])
+    ranked = valid.select("currency_pair", F.dense_rank().over(newest).alias("position"), "event_id", "event_time", "rate")
+    return ranked.where(F.col("position") <= n).distinct().withColumn("position", F.col("position").cast("bigint"))

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quote_engine.operators import approx, history, latency, messages, quality, report, ticks
-from quote_engine.session import scratch_path
+from quote_engine.operators import approx, change_history, history, latency, messages, quality, report, ticks
+from quote_engine.plans import refreshes
+from quote_engine.schemas import MESSAGES
+from quote_engine.session import scratch_path, stored
 from quote_engine.sources import tick_table
 from quote_engine.sources.firing_rejects import read_firing_rejects, write_firing_rejects
+from quote_engine.sources.keyed_table import KeyedTable
 from quote_engine.sources.tables import read_changes, read_csv_lines, read_messages, read_ticks
+from quote_engine.sources.topics import write_topic
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,12 +191,48 @@ def cross_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cross_rate_check(read_ticks(spark, data_dir))
 
 
+def newest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's ten newest valid quotes, newest first."""
+    return ticks.newest_quotes(read_ticks(spark, data_dir))
+
+
+def change_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each pair held in the change table refreshed each minute, with the time it stood."""
+    return change_history.change_table_history(read_ticks(spark, data_dir), read_changes(spark, data_dir))
+
+
+def change_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the hourly refreshes of the whole history, keeps only the newest table versions, and logs each refresh."""
+    table = KeyedTable(spark, scratch_path(spark, "change_refresh_log"))
+    table.initialize(read_changes(spark, data_dir))
+    refreshes.refresh_over_history(read_ticks(spark, data_dir), table)
+    return change_history.refresh_log(read_ticks(spark, data_dir), read_changes(spark, data_dir))
+
+
+def publish_during_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change table as published after every hourly refresh, each snapshot sent during the next refresh."""
+    root = scratch_path(spark, "publish_during_refresh")
+    table = KeyedTable(spark, f"{root}/table")
+    table.initialize(read_changes(spark, data_dir))
+    return refreshes.publish_refreshes(read_ticks(spark, data_dir), table, f"{root}/topic")
+
+
+def board_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live board that the whole chain leaves: minute refreshes, published changes, and the board's gate."""
+    root = scratch_path(spark, "board_from_ticks")
+    start = read_changes(spark, data_dir)
+    return refreshes.board_over_history(
+        read_ticks(spark, data_dir), start, f"{root}/topic", f"{root}/board", step=change_history.MINUTE_MS
+    )
+
+
 # Rate messages and the board.
 
 
 def _decoded(spark: SparkSession, data_dir: str):
-    raw = read_messages(spark, data_dir)
-    return messages.decode_messages(raw), messages.time_bucket(raw)
+    """The topic's decodable messages, parsed once and written, and their time buckets."""
+    decoded = stored(messages.decode_messages(read_messages(spark, data_dir)), "decoded_messages")
+    return decoded, messages.time_bucket(decoded)
 
 
 def decode_rate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +280,10 @@ def board_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_change_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages one poll of the change table publishes."""
-    return messages.encode_messages(read_changes(spark, data_dir))
+    """The messages that one poll of the change table sends, read back from the topic."""
+    topic = scratch_path(spark, "publish_change_snapshots")
+    write_topic(messages.encode_messages(read_changes(spark, data_dir)), topic, topic=refreshes.TOPIC)
+    return spark.read.schema(MESSAGES).parquet(topic).select("key", "value")
 
 
 # Approximate views.
@@ -274,9 +316,8 @@ def load_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_to_board_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from each board change's source tick to the change, against the 65 s target."""
-    raw = read_messages(spark, data_dir)
-    bucket = messages.time_bucket(raw)
-    return latency.tick_to_board_latency(read_ticks(spark, data_dir), messages.decode_messages(raw), bucket=bucket)
+    decoded, bucket = _decoded(spark, data_dir)
+    return latency.tick_to_board_latency(read_ticks(spark, data_dir), decoded, bucket=bucket)
 
 
 def minute_rate_bars(spark: SparkSession, data_dir: str) -> DataFrame:

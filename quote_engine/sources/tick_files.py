@@ -63,7 +63,11 @@ def load_tick_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``groupBy(event_id)``.  Lines of ids that disagree join the rejects as
     ``conflicting_id``; that side output is only computed when read.
     """
-    parsed = parse_tick_lines(lines)
+    return split_parsed_lines(parse_tick_lines(lines))
+
+
+def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ticks and rejects of lines that are parsed already."""
     loadable = parsed.where(F.col("reason").isNull())
     row = F.struct(*TICK_COLUMNS)
     per_id = loadable.groupBy("event_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))

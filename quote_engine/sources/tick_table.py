@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from quote_engine.operators.quality import create_tick_table, tick_constraint_violations
 from quote_engine.schemas import TICKS
-from quote_engine.sources.tick_files import load_tick_lines
+from quote_engine.session import stored
+from quote_engine.sources.tick_files import parse_tick_lines, split_parsed_lines
 
 
 def write_tick_table(ticks: DataFrame, path: str, quarantine: str, *, files: int | None = None) -> None:
@@ -36,9 +37,10 @@ def write_ranged(accepted: DataFrame, path: str, files: int | None = None) -> No
 def load_tick_table(lines: DataFrame, path: str, quarantine: str, conflicts: str) -> None:
     """Loads raw CSV lines into a tick table at ``path``.
 
-    Rejected lines go to ``quarantine`` with their reason, and the ids whose lines disagree to ``conflicts``.
+    Rejected lines go to ``quarantine`` with their reason, and the ids whose lines disagree to ``conflicts``.  The lines
+    are parsed once, for all three outputs.
     """
-    ticks, rejects = load_tick_lines(lines)
+    ticks, rejects = split_parsed_lines(stored(parse_tick_lines(lines), "parsed_lines"))
     write_ranged(ticks, path)
     rejects.write.mode("overwrite").parquet(quarantine)
     clashing = rejects.sparkSession.read.schema(rejects.schema).parquet(quarantine).where("reason = 'conflicting_id'")

@@ -62,7 +62,8 @@ def write_topic(
     On Kafka the broker assigns partitions and offsets.  On a file-backed
     topic the partition is the key's hash. Its messages are numbered in key
     order from ``batch`` times 2**32, so offsets are unique and rise from batch
-    to batch, with gaps between batches.
+    to batch, with gaps between batches.  Messages with a ``timestamp`` column
+    keep their times and are numbered by time first.
     """
     if kafka_servers:
         (
@@ -74,13 +75,15 @@ def write_topic(
         )
         return
     part = F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
-    number = F.row_number().over(Window.partitionBy("partition").orderBy("key", "value"))
+    timed = "timestamp" in messages.columns
+    order = ["timestamp", "key", "value"] if timed else ["key", "value"]
+    number = F.row_number().over(Window.partitionBy("partition").orderBy(*order))
     rows = messages.withColumn("partition", part).select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
         (F.lit(batch << 32) + number - 1).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        F.col("timestamp") if timed else F.current_timestamp().alias("timestamp"),
     )
     rows.write.mode("overwrite").parquet(f"{sink}/batch={batch:020d}")

@@ -133,6 +133,9 @@ class ChangeTableStream:
     changed.  Each firing merges those into a summary table (bounded by pairs
     times retained days), drops days older than the retention, and builds the
     report from it.  Summary values are maxima, so merging is order-free.
+
+    With an explicit ``cutoff``, however old, its base ticks are kept as well.
+    They may arrive at any time, so the streaming state then keeps all days.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, cutoff: int | None = None, retention: str = RETENTION,
@@ -164,9 +167,12 @@ class ChangeTableStream:
         row = merged.agg(F.max("seen").alias("a")).first()
         anchor = None if row is None else row["a"]
         if anchor is not None:
-            merged = merged.where(F.col("day.end") >= F.timestamp_millis(F.lit(anchor - self.retention_ms)))
+            recent = F.col("day.end") >= F.timestamp_millis(F.lit(anchor - self.retention_ms))
+            if self.cutoff is not None:
+                recent |= F.coalesce(F.col("window_date") == local_date(F.lit(self.cutoff)), F.lit(False))
+            merged = merged.where(recent)
         store.write_version(merged, version)
-        summary = self.spark.read.parquet(store.version_path(version))
+        summary = store.read()
         report = report_from_summary(summary, cutoff=self.cutoff, anchor=anchor)
         checked = record_checked_report(report, f"{self.checked}/v{version:020d}")
         fitting = checked.where("ok").select("ccy_couple", F.col("rate").cast(TABLE_RATE).alias("rate"), "change")
@@ -182,7 +188,7 @@ class ChangeTableStream:
         if start_table is not None:
             self.table.initialize(start_table, 0)
         writer = (
-            tick_summary(ticks, retention=self.retention)
+            tick_summary(ticks, retention=self.retention if self.cutoff is None else None)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.firing)
@@ -195,10 +201,9 @@ class ChangeTableStream:
 
     def read_summary(self) -> DataFrame | None:
         """The newest per-pair, per-day summary the stream keeps, or ``None`` before the first firing."""
-        version = KeyedTable(self.spark, self.summaries, key=SUMMARY_KEY).committed_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(os.path.join(self.summaries, f"v{version:020d}"))
+        schema = tick_summary(self.spark.createDataFrame([], TICKS)).schema
+        store = KeyedTable(self.spark, self.summaries, key=SUMMARY_KEY, schema=schema)
+        return None if store.committed_version() is None else store.read()
 
     def last_written(self) -> DataFrame:
         """The rows written by the newest firing."""
