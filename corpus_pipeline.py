@@ -19,15 +19,29 @@ from quote_engine.session import stored
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def neutral(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The same rows under column names that no stage gives to its results, and the new name of each column."""
+    names = {name: f"document_{name}" for name in docs.columns}
+    return docs.withColumnsRenamed(names), names
+
+
+def restored(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The document's own columns under their own names."""
+    return docs.select(*(F.col(new).alias(name) for name, new in names.items()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the text rules and come from a source that mostly passes them."""
-    return judge_documents(docs, docs.columns).where("kept").select(docs.columns)
+    rows, names = neutral(docs)
+    judged = judge_documents(rows, rows.columns, text_col=names["text"], host_col=names["source"])
+    return restored(judged.where("kept"), names)
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that a model of the labelled ones recognises."""
-    found = identify_languages(docs, train_language_model(docs), docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    rows, names = neutral(docs)
+    found = identify_languages(rows, train_language_model(docs), rows.columns, text_col=names["text"])
+    return restored(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)), names)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

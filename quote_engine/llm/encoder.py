@@ -125,6 +125,11 @@ class ChunkEncoder:
         """The text in parts that the tokenizer encodes independently of each other."""
         return CUT.split(text) if not text.isascii() and UNSPACED.search(text) else CHUNK.findall(text)
 
+    @staticmethod
+    def separate(before: str, after: str) -> bool:
+        """Whether no token spans the border between these two parts of a text."""
+        return bool(before and after and CUT.match(before[-1] + after[0], 1))
+
     def _latin(self, text: str) -> bool:
         """Whether the word pattern alone splits this text as the tokenizer does."""
         return bool(self.words and LATIN.fullmatch(text)) and not any(token in text for token in self.added)

@@ -39,23 +39,31 @@ SIDE_NAMES = frozenset(
 )
 #: A page's header is side content; an article's own header holds its title.
 HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
-#: Words that only say where a named block stands. Any other word gives the name a meaning of its own: has-sidebar.
-PLACE_NAMES = frozenset(
-    "area article bar block bottom box container global inner left link links list main mobile page panel post primary "
-    "right secondary section site top user wrap wrapper".split()
-)
+#: Words that only say where a block stands, or what holds it; they may run together with the others, as in commentlist.
+PLACE_NAMES = "area bar block body bottom box container form inner item items left link links list page panel right section site thread top wrap wrapper"
+#: A name with one of these words describes the block around side content, such as has-sidebar and comments-open.
+STATE_NAMES = frozenset("closed disabled enabled free has no off on open with without".split())
 #: Adverts and reader comments are side content however long they are.
 NEVER_MAIN = frozenset("ad ads advert advertisement advertising adverts comment comments disqus replies respond sponsored".split())
 WORD = re.compile(r"[a-z][a-z0-9]*")
+_SIDE, _PLACE = "|".join(sorted(SIDE_NAMES | HEADER_NAMES, key=len, reverse=True)), PLACE_NAMES.replace(" ", "|")
+TOGETHER = re.compile(f"({_SIDE})(?:{_PLACE})|(?:{_PLACE})({_SIDE})")
+
+
+@lru_cache(maxsize=20_000)
+def named_words(name: str) -> frozenset[str]:
+    """First and last word of a class, id or role, also where such a word runs together with one for a place."""
+    words = WORD.findall(name)
+    if not words or STATE_NAMES.intersection(words):
+        return frozenset()
+    ends = {words[0], words[-1]}
+    parted = [found.groups("") for found in map(TOGETHER.fullmatch, ends) if found]
+    return frozenset(ends.union(*parted)) - {""}
 
 
 def has_name(block: Block, wanted: frozenset[str]) -> bool:
-    """Whether a whole class, id or role is one of these words, alone or with words for side content and places."""
-    for name in block.names.split():
-        words = set(WORD.findall(name))
-        if words & wanted and words <= SIDE_NAMES | HEADER_NAMES | PLACE_NAMES:
-            return True
-    return False
+    """Whether a class, id or role starts or ends with one of these words."""
+    return any(not wanted.isdisjoint(named_words(name)) for name in block.names.split())
 
 
 def is_side(block: Block, in_article: bool) -> bool:
@@ -70,7 +78,8 @@ def bulk_blocks(tree: Block) -> set[int]:
     for place, block in enumerate(blocks):
         sizes.append(sum(len(part.strip()) for part in block.parts if isinstance(part, str)))
         for inner in block.blocks():
-            if (inner.tag == "form" or inner.tag not in SIDE_TAGS) and not has_name(inner, NEVER_MAIN):
+            never = has_name(inner, NEVER_MAIN) and inner.tag not in ("html", "body", "main")
+            if (inner.tag == "form" or inner.tag not in SIDE_TAGS) and not never:
                 blocks.append(inner)
                 above.append(place)
     for place in range(len(blocks) - 1, 0, -1):

@@ -7,7 +7,6 @@ on rows kept out of the training makes its probabilities honest.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +28,6 @@ SCALE = 20.0
 #: Labelled texts that the model is fitted on, spread evenly over the languages.
 TRAINING_TEXTS = 2_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -63,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0
         chances = softmax(self.scores(text) / self.temperature)
         best = int(chances.argmax())

@@ -30,8 +30,8 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "main menu nav ol p pre section table ul".split()
 )
-#: Elements nested deeper lie side by side, as browsers lay them.
-MAX_DEPTH = 256
+#: Levels down to which two trees are aligned; pages may be deeper.
+ALIGNED_LEVELS = 256
 #: An end tag or a new item looks for its element no further up than these.
 SCOPES = frozenset("article aside body div footer header html main nav ol section table td th ul".split())
 
@@ -94,7 +94,7 @@ def parse_page(source: str) -> Block:
         names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])).lower() if token[4] else ""
         block = Block(tag, names)
         path[-1].parts.append(block)
-        if tag not in VOID and len(path) < MAX_DEPTH:
+        if tag not in VOID:
             path.append(block)
     return path[0]
 
@@ -104,13 +104,15 @@ def _same_leaf(a: Block, b: Block) -> bool:
     return a.tag == b.tag and a.names == b.names and not a.blocks() and not b.blocks()
 
 
-def _weight(a: Block, b: Block, known: dict) -> tuple[int, list[tuple[Block, Block]]]:
+def _weight(a: Block, b: Block, known: dict, level: int) -> tuple[int, list[tuple[Block, Block]]]:
     """Size of the largest top-down matching of two subtrees, and the pairs of children in it."""
     if a.tag != b.tag or a.names != b.names:
         return 0, []
     key = id(a), id(b)
     if key in known:
         return known[key]
+    if level == ALIGNED_LEVELS:
+        return 1, []
     left, right = a.blocks(), b.blocks()
     start = 0
     while start < min(len(left), len(right)) and _same_leaf(left[start], right[start]):
@@ -124,7 +126,7 @@ def _weight(a: Block, b: Block, known: dict) -> tuple[int, list[tuple[Block, Blo
     for i, x in enumerate(left if right else ()):
         row, above = best[i + 1], best[i]
         for j, y in enumerate(right):
-            row[j + 1] = max(above[j + 1], row[j], above[j] + _weight(x, y, known)[0])
+            row[j + 1] = max(above[j + 1], row[j], above[j] + _weight(x, y, known, level + 1)[0])
     weight = 1 + len(pairs) + best[-1][-1]
     i, j = (len(left), len(right)) if left and right else (0, 0)
     while i and j:
@@ -142,11 +144,11 @@ def _weight(a: Block, b: Block, known: dict) -> tuple[int, list[tuple[Block, Blo
 def match_trees(model: Block, page: Block) -> list[tuple[Block, Block]]:
     """Simple tree matching: pairs of blocks of the model and the page, each in one pair at most, in no set order."""
     known: dict = {}
-    pairs, todo = [], [(model, page)]
+    pairs, todo = [], [(model, page, 0)]
     while todo:
-        pair = todo.pop()
-        pairs.append(pair)
-        todo += _weight(*pair, known)[1]
+        first, second, level = todo.pop()
+        pairs.append((first, second))
+        todo += [(*pair, level + 1) for pair in _weight(first, second, known, level)[1]]
     return pairs
 
 

@@ -16,6 +16,7 @@ from quote_engine.llm.quality_rules import COUNTS, judge_documents
 from quote_engine.llm.resampling import resample_documents
 from quote_engine.llm.sharding import shard_documents
 from quote_engine.llm.similarity_join import join_similar
+from quote_engine.llm.token_counts import apply_edits, build_trees
 from quote_engine.llm.url_filter import judge_urls
 from quote_engine.llm.vector_search import nearest_vectors
 
@@ -128,3 +129,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, target = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     found = resample_documents(docs, target, percent=10, min_words=20, longest_run=1, buckets=10_000, seed=2024)
     return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def edited_token_counts(docs: DataFrame) -> DataFrame:
+    """Token counts of every document before and after its ``edits``, and how much text was encoded for them."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    return apply_edits(build_trees(docs, path, ["doc_id", "edits"]), path, ["doc_id"]).drop("segments", "segment_tokens")

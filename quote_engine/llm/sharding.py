@@ -2,7 +2,8 @@
 
 Splitters drawn from a sample weighted by size cut the key space into many ranges. Exact sizes per range, and running
 sums inside each range, then give every document its place in the global order, and its shard follows from the bytes
-before it. A range that got too much, such as the copies of one text, is subdivided first.
+before it. Copies of one text stay together; a text whose copies fill much of a shard has ranges of its own, which are
+subdivided by row.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ RECORD_BYTES = 16
 RANGES_PER_SHARD = 4
 ROWS_PER_RANGE = 1_000_000
 SAMPLES_PER_RANGE = 20
+#: Copies of one text go to one shard up to this share of its bytes.
+WHOLE_SHARE = 0.05
+#: Stands for all texts of a range but the heavy ones.
+OTHERS = -(2**63)
 
 
 def range_of(rows: DataFrame, key: str, splitters: list[int], name: str) -> DataFrame:
@@ -48,7 +53,8 @@ def _position(total: str) -> Column:
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in its shard) of every row.
 
-    Shards differ in bytes by about one document. Equal texts lie next to each other. A null text counts as empty.
+    Shards differ in bytes by about one document, or one group of equal texts of up to WHOLE_SHARE of a shard, which is not
+    divided. Equal texts always lie next to each other. A null text counts as empty.
     Repeated rows and repeated or null ids are placed row by row. An empty table gives no rows. Other columns are left
     out.
 
@@ -60,6 +66,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
         (F.octet_length(text) + F.lit(RECORD_BYTES)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("crc"),
         F.xxhash64(text).alias("key"),
+        F.monotonically_increasing_id().alias("row"),
     )
     rows = stored(rows, "sharding")
     total = rows.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).first()
@@ -67,28 +74,31 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     ranges = max(shards * RANGES_PER_SHARD, total["rows"] // ROWS_PER_RANGE)
     ranged = range_of(rows, "key", sampled_splitters(rows, ranges, total_bytes), "range")
 
-    limit = 2 * total_bytes / ranges
-    parts = ranged.groupBy("range").agg(F.ceil(F.sum("size") / limit).cast("int").alias("parts"))
-    split = ranged.join(F.broadcast(parts), "range").withColumn(
-        "part", F.pmod(F.xxhash64("id", "crc"), F.col("parts")).cast("int")
+    heavy = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > WHOLE_SHARE * total_bytes / shards)
+    heavy = heavy.select("key", F.ceil(F.col("bytes") * ranges / (2 * total_bytes)).cast("int").alias("parts"))
+    split = (
+        ranged.join(F.broadcast(heavy), "key", "left")
+        .withColumn("text", F.when(F.col("parts").isNotNull(), F.col("key")).otherwise(F.lit(OTHERS)))
+        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("row"), F.col("parts")), F.lit(0)))
     )
 
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = split.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    group = ["range", "text", "part"]
+    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = split.groupBy(*group).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     starts = starts.select(
-        "range", "part", F.sum("bytes").over(before).alias("bytes_before"), F.sum("n").over(before).alias("rows_before")
+        *group, F.sum("bytes").over(before).alias("bytes_before"), F.sum("n").over(before).alias("rows_before")
     )
-    inside = Window.partitionBy("range", "part").orderBy("key", "id", "crc", "size")
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        split.withColumn("end", F.sum("size").over(running))
-        .withColumn("row", F.row_number().over(inside))
-        .join(F.broadcast(starts), ["range", "part"])
-    )
-    middle = 2 * (_position("bytes_before") + F.col("end")) - F.col("size")
+    inside = Window.partitionBy(*group).orderBy("key", "id", "row")
+    placed = split.withColumn("end", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    placed = placed.withColumn("at", F.row_number().over(inside))
+    # A light text's copies share the middle of them all; a heavy one's rows have their own.
+    copies = Window.partitionBy(*group, F.when(F.col("parts").isNull(), F.col("key")).otherwise(F.col("row")))
+    middle = F.min(F.col("end") - F.col("size")).over(copies) + F.max("end").over(copies)
+    placed = placed.withColumn("middle", middle).join(F.broadcast(starts), group)
+    middle = 2 * _position("bytes_before") + F.col("middle")
     shard = F.least(F.floor(middle * shards / (2 * total_bytes)).cast("int"), F.lit(shards - 1))
     placed = stored(
-        placed.select("id", "size", "crc", shard.alias("shard"), (_position("rows_before") + F.col("row")).alias("at")),
+        placed.select("id", "size", "crc", shard.alias("shard"), (_position("rows_before") + F.col("at")).alias("at")),
         "sharding",
     )
     first = placed.groupBy("shard").agg(F.min("at").alias("first"))

@@ -221,6 +221,8 @@ def drop_similar(
     """
     placed = similar_classes(docs, threshold, n, id_col, text_col)
     stay = placed.where("class IS NOT NULL").groupBy("class").agg(F.min(F.struct("id", "text_hash")).alias("row")).select("row.*")
-    stay = stay.union(placed.where("class IS NULL").select("id", "text_hash")).select(F.xxhash64("id", "text_hash").alias("_row"))
-    rows = docs.withColumn("_row", F.xxhash64(id_col, F.xxhash64(F.col(text_col).cast("string"))))
-    return rows.join(stay, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    stay = stay.union(placed.where("class IS NULL").select("id", "text_hash"))
+    own = ["_id_hash", "_text_hash"]
+    stay = stay.select(F.xxhash64("id").alias(own[0]), F.col("text_hash").alias(own[1]))
+    rows = docs.withColumns({own[0]: F.xxhash64(id_col), own[1]: F.xxhash64(F.col(text_col).cast("string"))})
+    return rows.join(stay, own, "left_semi").dropDuplicates(own).drop(*own)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quote_engine.llm.encoder import PLAIN_SPACE, ChunkEncoder, chunk_encoder
+from quote_engine.llm.encoder import ChunkEncoder, chunk_encoder
 
-#: Chunks (runs of white space with the word after them) in a new segment.
+#: Chunks in a new segment; most are a word with the white space before it.
 SEGMENT_CHUNKS = 32
 #: Texts that a task works on at once.
 SLICE_TEXTS = 500
@@ -70,10 +70,10 @@ class SegmentTree:
         first, inside = self.locate(start) if start < size else (len(self.texts) - 1, len(self.texts[-1]))
         last, rest = self.locate(end) if end < size else (len(self.texts) - 1, len(self.texts[-1]))
         new = self.texts[first][:inside] + text + self.texts[last][rest:]
-        while first and (not new or new[0] not in PLAIN_SPACE):
+        while first and not self.encoder.separate(self.texts[first - 1], new):
             first -= 1
             new = self.texts[first] + new
-        while last + 1 < len(self.texts) and (not new or new[-1].isspace() or not self.texts[last + 1]):
+        while last + 1 < len(self.texts) and not self.encoder.separate(new, self.texts[last + 1]):
             last += 1
             new += self.texts[last]
         self.encoded_chars += len(new)

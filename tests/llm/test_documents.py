@@ -72,6 +72,19 @@ def test_shards_are_near_equal_and_gapless(request, table):
     assert all(abs(sizes[shard] - sum(sizes.values()) / 7) <= largest for shard in range(7))
 
 
+def test_equal_texts_stay_together(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    placed = shard_documents(docs, 40).join(docs.select("doc_id", "text"), "doc_id")
+    places, shards = defaultdict(list), defaultdict(Counter)
+    for number, row in enumerate(sorted(placed.collect(), key=lambda row: (row["shard"], row["slot"]))):
+        places[row["text"]].append(number)
+        shards[row["text"]][row["shard"]] += row["size"]
+    assert sum(len(found) > 1 for found in places.values()) > 20
+    assert all(found[-1] - found[0] == len(found) - 1 for found in places.values())
+    share = 0.05 * sum(sum(sizes.values()) for sizes in shards.values()) / 40
+    assert all(len(sizes) == 1 or sum(sizes.values()) > share for sizes in shards.values())
+
+
 def test_copies_of_one_text_fill_several_shards(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same text").otherwise(F.col("id").cast("string")).alias("text")
@@ -209,3 +222,8 @@ def test_components_of_random_graphs(spark):
     linked = {n for a, b in links if a != b for n in (a, b)}
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert Counter(map(tuple, found)) == Counter((n, root(n)) for n in linked)
+
+
+def test_numbers_are_no_letters():
+    model = language.LanguageModel(["en"], np.zeros((2 * language.BUCKETS, 1)), np.zeros(1), 1.0)
+    assert [model.predict(text)[0] for text in ("½ ² ①", "Ⅷ", "12 — 3", "ª", "ab")] == ["und", "und", "und", "en", "en"]

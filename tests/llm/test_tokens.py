@@ -67,7 +67,7 @@ def test_buckets_are_folders(spark, odd_docs, tokenizer_file, scratch):
 def test_random_edits_keep_the_count(tokenizer_file):
     encoder = ChunkEncoder(tokenizer_file(BYTES))
     rng = random.Random(3)
-    bits = [" ", "  ", "\n", "a", "word", " the", "'s", ".", " ", "café ", "12", "", "<|endoftext|>", "x y z " * 40]
+    bits = [" ", "  ", "\n", "a", "word", " the", "'s", ".", " ", "café ", "12", "", "<|endoftext|>", "x y z " * 40, "你好", "。", "\u00a0"]
     for _ in range(60):
         text = "".join(rng.choices(bits, k=rng.choice([0, 1, 5, 200])))
         tree = SegmentTree(encoder, *segments(encoder, text))
@@ -81,6 +81,16 @@ def test_random_edits_keep_the_count(tokenizer_file):
             assert tree.tokens[1] == len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("part", ["plain words, ", "你好世界。今天天气很好，", "a\u00a0hard space and words "])
+def test_an_edit_encodes_only_its_surroundings(tokenizer_file, part):
+    encoder = ChunkEncoder(tokenizer_file(BYTES))
+    text = part * 1500
+    tree = SegmentTree(encoder, *segments(encoder, text))
+    tree.edit(9000, 9001, "x")
+    assert tree.tokens[1] == len(encoder.tokenizer.encode(text[:9000] + "x" + text[9001:], add_special_tokens=False).ids)
+    assert tree.encoded_chars < 1000
+
+
 def test_edits_of_a_table(odd_docs, tokenizer_file):
     tokenizer = load_tokenizer(tokenizer_file(BYTES))
     edits = "array(struct(0, 0, 'New start. '), struct(20, 25, ''), struct(int(null), 1, 'x'), struct(9999999, 9999999, ' end'))"

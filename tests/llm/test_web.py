@@ -95,6 +95,20 @@ def test_wrappers_named_after_side_content_stay():
         assert extract_text(page, None, None) == text[3:]
 
 
+def test_side_content_is_left_out_by_its_usual_names():
+    """Made-up blocks with class names that comments, adverts and page furniture have."""
+    names = "commentlist reader-comments comment-thread related-posts ad-slot google-ad footer-widgets share-buttons pagefooter"
+    article = "<p>The first line of the article. " * 4
+    for name in names.split():
+        page = f'<body class="single comments-open"><div class="post no-comments">{article}</div><div class="{name}"><p>Side line</div>'
+        assert extract_text(page, None, None) == "\n".join(["The first line of the article."] * 4), name
+
+
+def test_a_menu_far_down_is_left_out():
+    page = "<div>" * 3000 + "text<nav><div><ul><li>Menu</ul></div></nav> and more"
+    assert extract_text(page, None, None) == "text\nand more"
+
+
 def test_articles_are_whole(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/odd/pages.parquet")
     wanted = Counter()
