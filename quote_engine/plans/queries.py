@@ -314,6 +314,14 @@ def load_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_table.read_tick_table(spark, f"{root}/table")
 
 
+def build_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history of the tick table and the raw tick files, with misspelled pair codes mended."""
+    root = scratch_path(spark, "build_tick_history")
+    lines = read_csv_lines(spark, data_dir)
+    tick_table.build_tick_history(read_ticks(spark, data_dir), lines, f"{root}/table", f"{root}/quarantine")
+    return tick_table.read_tick_table(spark, f"{root}/table", with_mended=True)
+
+
 def tick_to_board_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from each board change's source tick to the change, against the 65 s target."""
     decoded, bucket = _decoded(spark, data_dir)

@@ -10,10 +10,11 @@ load once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quote_engine.schemas import MAX_PAIR_CHARS, TICK_RATE
+from quote_engine.session import stored
 
 _INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
@@ -21,8 +22,11 @@ TICK_COLUMNS = ["event_id", "event_time", "currency_pair", "rate"]
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
-def parse_tick_lines(lines: DataFrame) -> DataFrame:
-    """Parses ``(file_name, line_no, line)`` rows; adds typed tick columns and ``reason`` (NULL when loadable)."""
+def parse_tick_lines(lines: DataFrame, *, any_pair: bool = False) -> DataFrame:
+    """Parses ``(file_name, line_no, line)`` rows; adds typed tick columns and ``reason`` (NULL when loadable).
+
+    With ``any_pair``, pair codes of any length load, for callers that mend them first.
+    """
     body = lines.where(F.col("line_no") > 1)
     text = F.regexp_replace("line", r"\r\z", "")
     fields = F.transform(F.split(text, ",", -1), lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
@@ -49,7 +53,7 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_n") != 4, "field_count")
         .when(F.col("event_id").isNull(), "bad_event_id")
         .when(F.col("event_time").isNull(), "bad_event_time")
-        .when(~F.char_length("currency_pair").between(1, MAX_PAIR_CHARS), "bad_pair")
+        .when(F.lit(not any_pair) & ~F.char_length("currency_pair").between(1, MAX_PAIR_CHARS), "bad_pair")
         .when(F.col("rate").isNull(), "bad_rate")
     )
     return staged.withColumn("reason", reason).drop("_blank", "_n")
@@ -80,29 +84,38 @@ def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ticks, rejects
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Splits whole-file rows ``(file_name, value)`` into ``(file_name, line_no, line)``.
+def file_lines(splits: DataFrame) -> DataFrame:
+    """Numbers the lines of text files: ``(file_name, line_no, line)`` from the rows of ``split_lines``.
 
-    A final line break ends the last line rather than starting an empty one.
+    Several tasks may read one file, each a block of it.  A line's number is its place in its block plus the lines in all
+    earlier blocks of the file, so only one count per block is gathered by file.  The rows must come straight from the
+    scan, in its order.
     """
-    body = F.regexp_replace("value", r"\n\z", "")
-    exploded = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = stored(splits.withColumn("place", F.monotonically_increasing_id()), "file_lines")
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    through = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = blocks.select("file_name", "block", (through - F.col("n") - F.col("first") + 1).alias("shift"))
+    numbered = lines.join(blocks, ["file_name", "block"])
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """Lines of a text scan with their file and the start of the block that they were read in."""
+    file_name, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return files.select(file_name.alias("file_name"), block.alias("block"), F.col("value").alias("line"))
 
 
 def read_tick_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads every tick CSV file under ``folder`` as lines (batch)."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return file_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    """Reads every tick CSV file under ``folder`` as numbered lines (batch)."""
+    return file_lines(split_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)))
 
 
 def stream_tick_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watches ``folder`` for new tick CSV files; each arrives whole as one row, then splits into lines."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    """Watches ``folder`` for new tick CSV files; all blocks of a file arrive in one batch, for ``file_lines`` to number."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder)
-    return file_lines(files.select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    return split_lines(reader.load(folder))
 
 
 def load_ticks_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

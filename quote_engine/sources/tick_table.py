@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
+from quote_engine.operators.mending import mend_pairs, settle_mended
 from quote_engine.operators.quality import create_tick_table, tick_constraint_violations
 from quote_engine.schemas import TICKS
 from quote_engine.session import stored
@@ -48,7 +49,25 @@ def load_tick_table(lines: DataFrame, path: str, quarantine: str, conflicts: str
     clashing.select(event_id).distinct().write.mode("overwrite").parquet(conflicts)
 
 
-def read_tick_table(spark, path: str) -> DataFrame:
-    """Reads a tick table written by ``write_tick_table`` (the date partition column is dropped)."""
-    stored = StructType(TICKS.fields + [StructField("event_date", DateType())])
-    return spark.read.schema(stored).parquet(path).select(*TICKS.fieldNames())
+def build_tick_history(ticks: DataFrame, lines: DataFrame, path: str, quarantine: str) -> None:
+    """Merges tick rows and raw CSV lines into one tick table at ``path``, with misspelled pair codes mended.
+
+    Rows and lines kept out go to ``quarantine`` with their reason; rows of ``ticks`` have no file name, number or line there.
+    """
+    parsed = stored(parse_tick_lines(lines, any_pair=True), "parsed_lines")
+    loaded = parsed.where(F.col("reason").isNull()).drop("reason")
+    rows = stored(mend_pairs(ticks.unionByName(loaded, allowMissingColumns=True)), "mended_ticks")
+    history, kept_out = settle_mended(rows)
+    write_ranged(history, path)
+    unreadable = parsed.where(F.col("reason").isNotNull())
+    kept_out.unionByName(unreadable).write.mode("overwrite").parquet(quarantine)
+
+
+def read_tick_table(spark, path: str, *, with_mended: bool = False) -> DataFrame:
+    """Reads a tick table (the date partition column is dropped).
+
+    Tables of ``build_tick_history`` also tell, with ``with_mended``, which pairs were mended.
+    """
+    fields = TICKS.fields + [StructField("mended", BooleanType())] * with_mended
+    table = spark.read.schema(StructType([*fields, StructField("event_date", DateType())])).parquet(path)
+    return table.select(*(field.name for field in fields))

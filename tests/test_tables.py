@@ -144,3 +144,28 @@ def test_tick_stream_rejects_ids_conflicting_across_batches(spark, scratch):
     assert sorted(r["event_id"] for r in table.read().collect()) == [1, 4]
     reasons = {(r["event_id"], r["reason"]) for r in table.quarantine().collect()}
     assert reasons == {(2, "conflicting_id"), (3, "pair_too_long")}
+
+
+def test_tick_snapshot_remembers_rejected_ids(spark, scratch):
+    from quote_engine.streaming.ticks import TickTable
+
+    table = TickTable(spark, os.path.join(scratch, "table"))
+    plain = TickTable(spark, os.path.join(scratch, "plain"))
+    # Made-up batches: id 2 conflicts early and returns twice, id 3 conflicts only after it was in a snapshot.
+    batches = [
+        [(1, 1000, "EURUSD", Decimal("1.1")), (2, 1001, "GBPUSD", Decimal("1.2")), (None, 5, None, None)],
+        [(2, 1001, "GBPUSD", Decimal("1.3")), (3, 1002, "USDJPY", None), (4, 1003, "ABCDEFGHIJKL", Decimal("1"))],
+        [(2, 1001, "GBPUSD", Decimal("1.2")), (1, 1000, "EURUSD", Decimal("1.1")), (5, 1004, "AUDUSD", Decimal("2"))],
+        [(3, 1002, "USDJPY", Decimal("150")), (2, 1001, "GBPUSD", Decimal("1.2"))],
+        [(6, 1005, "NZDUSD", Decimal("3"))],
+    ]
+    for number, rows in enumerate(batches):
+        for log in (table, plain):
+            log.append_rows(spark.createDataFrame(rows, TICKS), number)
+        table.compact()
+        assert {tuple(r) for r in table.read().collect()} == {tuple(r) for r in plain.read().collect()}
+        assert sorted(map(str, table.quarantine().collect())) == sorted(map(str, plain.quarantine().collect()))
+    assert {r["event_id"] for r in table.read().collect()} == {None, 1, 5, 6}
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    logs = [line for line in plan.splitlines() if "FileScan" in line and "/table/log" in line]
+    assert logs and all("> 3)" in line for line in logs), "only batches after the snapshot are scanned"

@@ -81,3 +81,28 @@ def test_load_ticks_csv_from_folder(spark, scratch):
     batch, _ = tick_files.load_tick_lines(spark.createDataFrame(LINES, CSV_LINES))
     assert {tuple(r) for r in loaded.collect()} == {tuple(r) for r in batch.collect()}
     assert rejects.count() == 9
+
+
+def test_blocks_of_one_file_keep_their_line_numbers(spark, scratch):
+    # Made-up lines of uneven length, blank ones included; small blocks make several tasks share each file.
+    bodies = {
+        "long.csv": ["x" * (i * 37 % 90) for i in range(400)],
+        "short.csv": ["", "one", "two\r", ""],
+        "wide.csv": ["header", "y" * 5000, "end"],
+    }
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        scan = spark.read.text(scratch, lineSep="\n")
+        assert scan.rdd.getNumPartitions() > 10
+        rows = tick_files.read_tick_files(spark, scratch).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = {(os.path.basename(r["file_name"]), r["line_no"]): r["line"] for r in rows}
+    assert len(got) == len(rows)
+    assert got == {(name, i): line for name, body in bodies.items() for i, line in enumerate(body, 1)}
