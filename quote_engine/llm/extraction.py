@@ -1,7 +1,7 @@
 """Extracts the main text of web pages with wrappers learned from pages of the same host.
 
-One page of each host serves as the model. Every other page of the host is aligned with it by simple tree matching.
-Blocks of the model whose text stays the same on most pages are the host's template; the slots whose text varies are
+One page of each layout of a host serves as the model. Every other page of the layout is aligned with it by simple tree
+matching. Blocks of the model whose text stays the same on most pages are the template; the slots whose text varies are
 content. What a page itself marks as navigation, advert, form, notice or reader comment is left out as well.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,9 @@ from quote_engine.session import stored
 #: A model's block is template when pages of at least so many other main texts have it, this share of them with its text.
 MIN_PAGES = 5
 SAME_SHARE = 0.8
-#: The model is the host's page whose size is nearest to this: small enough to align fast, with room for a template.
+#: Layouts with fewer different pages (about) are aligned with the model of the host's most frequent layout.
+LAYOUT_PAGES = 10
+#: The model is the layout's page whose size is nearest to this: small enough to align fast, with room for a template.
 MODEL_CHARS = 4_000
 #: Models are broadcast up to this many characters in all, and joined through a shuffle beyond it.
 BROADCAST_CHARS = 32 << 20
@@ -175,8 +177,34 @@ def extract_text(source: str | None, model_source: str | None, template: list[in
     return page_text(tree, fixed)
 
 
+def layout_key(html_col: str) -> Column:
+    """A hash of a page's upper tags: the first block of its body, numbers aside, and the kinds of page sections it has."""
+    first = F.lower(F.regexp_extract(html_col, r"(?i)<body\b[^>]*>[^<]*<([a-z][^>]*)>", 1))
+    names = F.regexp_extract(first, r"""\bclass\s*=\s*["']?([^"'>]*)""", 1)
+    sections = F.regexp_extract_all(html_col, F.lit(r"(?i)<(header|nav|main|article|aside|footer)\b"), F.lit(1))
+    sections = F.array_sort(F.array_distinct(F.transform(sections, F.lower)))
+    return F.xxhash64(F.regexp_extract(first, r"^\w+", 0), F.regexp_replace(names, "[0-9]+", ""), sections)
+
+
+def layout_models(pages: DataFrame) -> DataFrame:
+    """The model page of every host and layout, and in ``home`` the layout that the model belongs to."""
+    nearest = F.struct(F.abs(F.length("html") - MODEL_CHARS), F.xxhash64("html"))
+    found = pages.groupBy("host", "layout").agg(
+        F.min_by("html", nearest).alias("own"), F.approx_count_distinct(F.xxhash64("html")).alias("n")
+    )
+    found = stored(found, "extraction")
+    common = found.groupBy("host").agg(F.max_by(F.struct("layout", "own"), F.struct("n", "layout")).alias("common"))
+    frequent = F.col("n") >= LAYOUT_PAGES
+    return found.join(common, "host").select(
+        "host",
+        "layout",
+        F.when(frequent, F.col("layout")).otherwise(F.col("common.layout")).alias("home"),
+        F.when(frequent, F.col("own")).otherwise(F.col("common.own")).alias("model"),
+    )
+
+
 def _with_models(pages: DataFrame, models: DataFrame, chars: int) -> DataFrame:
-    return pages.join(F.broadcast(models) if chars <= BROADCAST_CHARS else models, "host", "left")
+    return pages.join(F.broadcast(models) if chars <= BROADCAST_CHARS else models, ["host", "layout"], "left")
 
 
 def extract_pages(pages: DataFrame, keep: list[str], url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -189,32 +217,39 @@ def extract_pages(pages: DataFrame, keep: list[str], url_col: str = "url", html_
     shuffled.
     """
     host = F.nullif(F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select(*keep, host.alias("host"), F.col(html_col).cast("string").alias("_html"))
-    filled = rows.where("host IS NOT NULL AND _html <> ''").select("host", "_html")
-    nearest = F.struct(F.abs(F.length("_html") - MODEL_CHARS), F.xxhash64("_html"))
-    models = stored(filled.groupBy("host").agg(F.min_by("_html", nearest).alias("model")), "extraction")
+    kept = {f"kept_{place}": name for place, name in enumerate(keep)}
+    rows = pages.select(
+        *(F.col(name).alias(new) for new, name in kept.items()), host.alias("host"), F.col(html_col).cast("string").alias("html")
+    )
+    rows = rows.withColumn("layout", layout_key("html"))
+    filled = rows.where("host IS NOT NULL AND html <> ''").select("host", "layout", "html")
+    models = stored(layout_models(filled), "extraction")
     chars = models.agg(F.sum(F.length("model"))).first()[0] or 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, keys, slots = [], [], []
-            for host, source, model_source in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            hosts, homes, keys, slots = [], [], [], []
+            for host, home, source, model_source in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if met := met_slots(source, model_source):
                     hosts.append(host)
+                    homes.append(home)
                     keys.append(met[0])
                     slots.append(met[1])
-            columns = [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(slots, pa.list_(pa.int32()))]
-            yield pa.record_batch(columns, names=["host", "text_key", "slots"])
-
-    met = _with_models(filled, models, chars).select("host", "_html", "model")
-    met = met.mapInArrow(count, "host string, text_key long, slots array<int>")
-    met = met.groupBy("host", "text_key").agg(F.min("slots").alias("slots")).select("host", F.explode("slots").alias("met"))
-    counts = met.groupBy("host", F.shiftright("met", 1).alias("slot")).agg(F.count("*").alias("n"), F.sum(F.col("met") % 2).alias("same"))
+            columns = [pa.array(hosts, pa.string()), pa.array(homes, pa.int64()), pa.array(keys, pa.int64())]
+            columns.append(pa.array(slots, pa.list_(pa.int32())))
+            yield pa.record_batch(columns, names=["host", "home", "text_key", "slots"])
+
+    layout = ["host", "home"]
+    met = _with_models(filled, models, chars).select(*layout, "html", "model")
+    met = met.mapInArrow(count, "host string, home long, text_key long, slots array<int>")
+    met = met.groupBy(*layout, "text_key").agg(F.min("slots").alias("slots")).select(*layout, F.explode("slots").alias("met"))
+    counts = met.groupBy(*layout, F.shiftright("met", 1).alias("slot")).agg(F.count("*").alias("n"), F.sum(F.col("met") % 2).alias("same"))
     fixed = counts.where((F.col("n") >= MIN_PAGES) & (F.col("same") >= SAME_SHARE * F.col("n")))
-    templates = models.join(fixed.groupBy("host").agg(F.collect_list("slot").alias("template")), "host")
+    templates = models.join(fixed.groupBy(*layout).agg(F.collect_list("slot").alias("template")), layout)
     templates = stored(templates, "extraction")
 
-    schema = T.StructType([*rows.schema.fields[: len(keep)], T.StructField("text", T.StringType())])
+    fields = [T.StructField(name, rows.schema[new].dataType) for new, name in kept.items()]
+    schema = T.StructType([*fields, T.StructField("text", T.StringType())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,5 +257,5 @@ def extract_pages(pages: DataFrame, keep: list[str], url_col: str = "url", html_
             texts = pa.array([extract_text(*source) for source in sources], pa.string())
             yield pa.record_batch([*batch.columns[: len(keep)], texts], names=schema.names)
 
-    rows = _with_models(rows, templates, chars).select(*keep, "_html", "model", "template")
+    rows = _with_models(rows, templates, chars).select(*kept, "html", "model", "template")
     return rows.mapInArrow(extract, schema)

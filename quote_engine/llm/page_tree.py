@@ -15,6 +15,9 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
+#: Names lose their digits, so that blocks numbered by page, as in postid-17, are alike on all pages.
+NO_DIGITS = {ord(digit): None for digit in "0123456789"}
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that flow inside a line of text; all others start a block.
@@ -91,7 +94,7 @@ def parse_page(source: str) -> Block:
             _close(path, ENDS[tag])
         elif tag in ENDS_PARAGRAPH:
             _close(path, {"p"})
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])).lower() if token[4] else ""
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])).lower().translate(NO_DIGITS) if token[4] else ""
         block = Block(tag, names)
         path[-1].parts.append(block)
         if tag not in VOID:

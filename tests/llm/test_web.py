@@ -72,6 +72,20 @@ def test_template_of_a_host_is_left_out(spark):
     assert rows[51] == rows[52] == "" and len(rows) == len(pages)
 
 
+def test_every_layout_of_a_host_has_its_own_template(spark):
+    """Made-up blog and shop pages of one host, and one page of a layout too rare to learn from."""
+    blog = '<html><body class="p{0}"><div class="blog"><div class="x">Grass paper blog</div><div class="post"><p>Story {0}</div></div>'
+    shop = '<html><body><div class="shop item-{0}"><div class="y">Free parcels</div><div class="item"><p>Thing {0}</div></div>'
+    rare = '<html><body><div class="blog"><div class="x">Grass paper blog</div><main><p>About us</main></div>'
+    sources = [blog.format(n) for n in range(30)] + [shop.format(n) for n in range(20)] + [rare]
+    rows = [(n, "kept", "http://a.example/", source) for n, source in enumerate(sources)]
+    pages = spark.createDataFrame(rows, "page_id long, host string, url string, html string")
+    found = {row["page_id"]: row for row in extract_pages(pages, ["page_id", "host"]).collect()}
+    assert all(found[n]["text"] == f"Story {n}" for n in range(30))
+    assert all(found[n]["text"] == f"Thing {n - 30}" for n in range(30, 50))
+    assert found[50]["text"] == "About us" and found[50]["host"] == "kept"
+
+
 def test_versions_of_one_article_are_not_template(spark):
     """Made-up pages: versions of one article that differ in a comment or an advert's number only, and other articles."""
     page = '<body><div class="intro">Daily site</div><article><p>{}<p>{}</article><div class="ad">{}</div><!-- {} -->'
