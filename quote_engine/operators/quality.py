@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quote_engine.functions.text import canonical_pair
 from quote_engine.functions.time import NEW_YORK, local_date
-from quote_engine.operators.sequence import neighbor, ordered_context, range_bucket, running_before
+from quote_engine.operators.sequence import neighbor, ordered_context, range_bucket, running_before, task_count
 from quote_engine.operators.ticks import is_valid
 from quote_engine.schemas import MAX_PAIR_CHARS
 
@@ -23,14 +23,16 @@ def distinct_rows(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy(*TICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def distinct_rows_by_id(ticks: DataFrame) -> DataFrame:
+def distinct_rows_by_id(ticks: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``distinct_rows`` hash-partitioned by ``event_id``.
 
     Per-id checks that follow (versions, conflicts) then run in the same
     partitions: one shuffle of the table instead of two.  Ids have no hot
-    values, so the partitions stay even.
+    values, so the partitions stay even, and their number grows with the rows,
+    so a task's memory does not.  If ``ticks`` is costly to count, pass a
+    ``source`` of about as many rows.
     """
-    return distinct_rows(ticks.repartition("event_id"))
+    return distinct_rows(ticks.repartition(task_count(source or ticks), "event_id"))
 
 
 def tick_quality_by_pair(ticks: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def tick_quality_by_pair(ticks: DataFrame) -> DataFrame:
     count and the per-id count then run in those partitions, and only one
     partial row per pair and task crosses the final shuffle.
     """
-    rows = distinct_rows(ticks.repartition("currency_pair", "event_id"))
+    rows = distinct_rows(ticks.repartition(task_count(ticks), "currency_pair", "event_id"))
     n = F.col("copies")
     rate = F.col("rate")
     return rows.groupBy("currency_pair").agg(
@@ -262,17 +264,17 @@ def pair_tick_counts(ticks: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     )
 
 
-def create_tick_table(ticks: DataFrame) -> DataFrame:
+def create_tick_table(ticks: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The tick table's accepted rows: one per id whose rows all agree, pair at most 10 characters."""
-    rows = distinct_rows_by_id(ticks)
+    rows = distinct_rows_by_id(ticks, source)
     per_id = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"), F.max(F.struct(*TICK_COLUMNS)).alias("t"))
     kept = per_id.where(F.col("versions") == 1).select("t.*")
     return kept.where(F.col("currency_pair").isNull() | (F.char_length("currency_pair") <= MAX_PAIR_CHARS))
 
 
-def tick_constraint_violations(ticks: DataFrame) -> DataFrame:
+def tick_constraint_violations(ticks: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Distinct raw rows that break the tick table's rules, one row per reason."""
-    rows = distinct_rows_by_id(ticks).drop("copies")
+    rows = distinct_rows_by_id(ticks, source).drop("copies")
     flagged = rows.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
     reasons = F.array_compact(
         F.array(

@@ -31,12 +31,19 @@ _T = "_seq_total"
 TARGET_BUCKETS = 1 << 14
 #: Rows per bucket, over all keys, beyond which the bucket count grows with the data.
 ROWS_PER_BUCKET = 1_000_000
+#: Rows that one task sorts or groups; more rows make more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
 
 
 #: Quantiles between which buckets have equal widths; close together at both ends, where outliers lie.
 QUANTILES = [0.0005, 0.002, 0.01, 0.05, *(n / 10 for n in range(1, 10)), 0.95, 0.99, 0.998, 0.9995]
 
 
+def task_count(source: DataFrame) -> int:
+    """Tasks among which to divide the rows of a table; pass the raw source, whose rows Parquet footers count."""
+    return source.count() // ROWS_PER_TASK + 1
+
+
 def range_bucket(df: DataFrame, column: str | Column, target: int | None = None) -> Column:
     """A bucket number, never decreasing with the value, for a numeric ordering column.
 

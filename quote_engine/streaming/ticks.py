@@ -39,14 +39,15 @@ def _of_ids(rows: DataFrame, new: DataFrame, how: str) -> DataFrame:
 
 def _accepted(known: DataFrame, new: DataFrame) -> DataFrame:
     """The table after new rows joined a snapshot: only ids that arrived again are resolved anew."""
-    again = create_tick_table(_of_ids(known, new, "left_semi").unionByName(new))
+    again = create_tick_table(_of_ids(known, new, "left_semi").unionByName(new), source=new)
     return _of_ids(known.where("accepted"), new, "left_anti").unionByName(again)
 
 
 def _kept_out(known: DataFrame, new: DataFrame) -> DataFrame:
     """Rows kept out, with reasons, after new rows joined a snapshot."""
     before = known.where(~F.col("accepted")).select(*TICKS.fieldNames())
-    return tick_constraint_violations(before.unionByName(_of_ids(known.where("accepted"), new, "left_semi")).unionByName(new))
+    again = _of_ids(known.where("accepted"), new, "left_semi")
+    return tick_constraint_violations(before.unionByName(again).unionByName(new), source=before.unionByName(new))
 
 
 class TickTable:
