@@ -2,43 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quote_engine.functions.text import canonical_pair
-from quote_engine.schemas import TICKS
+from quote_engine.session import stored
 
 #: A mended pair code: two three-letter currency codes.
 PAIR_CODE = r"^[A-Z]{6}\z"
 
 
 def mend_pairs(ticks: DataFrame) -> DataFrame:
-    """Adds ``pair``, the mended spelling of ``currency_pair``: canonical letters, up to the first full stop.
+    """Adds ``code``, the mended spelling of a misspelled ``currency_pair``: canonical letters, up to the first full stop.
 
-    Unicode normalisation runs in Python, so only distinct spellings that are not six plain letters go there; rows find
-    theirs by a join, which becomes a broadcast while the odd spellings are few.
+    Unicode normalisation runs in Python, so only distinct spellings that are not six plain letters go there.  They are
+    stored before rows look theirs up: Spark then knows how few they are, and broadcasts them instead of moving the rows.
     """
     odd = ticks.where(~F.col("currency_pair").rlike(PAIR_CODE)).select(F.col("currency_pair").alias("spelling")).distinct()
-    mended = odd.select("spelling", F.substring_index(canonical_pair("spelling"), ".", 1).alias("code"))
+    mended = stored(odd.select("spelling", F.substring_index(canonical_pair("spelling"), ".", 1).alias("code")), "spellings")
     rows = ticks.join(mended, F.col("currency_pair") == F.col("spelling"), "left")
-    return rows.select(*ticks.columns, F.coalesce("code", "currency_pair").alias("pair"))
+    return rows.select(*ticks.columns, "code")
 
 
-def settle_mended(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The history of rows from ``mend_pairs``, and the rows kept out of it with their ``reason``.
+def settle_mended(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows from ``mend_pairs`` with ``mended`` and ``reason``, which is NULL for the history and tells why others stay out.
 
     Rows without a pair stay, since they count towards the newest event time.  Rows that agree once mended count as one,
     and ``mended`` tells whether any of them was spelled otherwise.  An id whose rows still differ is kept out entirely.
+    History rows show the mended pair, the others what they came with.  All of this takes one shuffle of the rows by id,
+    among so many ``tasks``.
     """
-    sound = F.col("pair").isNull() | F.col("pair").rlike(PAIR_CODE)
-    tick = F.struct("event_id", "event_time", F.col("pair").alias("currency_pair"), "rate")
-    respelled = F.coalesce(F.col("pair") != F.col("currency_pair"), F.lit(False))
-    per_id = rows.where(sound).groupBy("event_id").agg(
-        F.min(tick).alias("tick"), F.max(tick).alias("other"), F.bool_or(respelled).alias("mended")
+    pair = F.coalesce("code", "currency_pair")
+    sound = pair.isNull() | pair.rlike(PAIR_CODE)
+    respelled = F.coalesce(F.col("code") != F.col("currency_pair"), F.lit(False))
+    tick = F.when(sound, F.struct("event_time", pair, "rate"))
+    sound_first = Window.partitionBy("event_id").orderBy(sound.desc())
+    of_id = sound_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = rows.repartition(tasks, "event_id").select(
+        "*",
+        F.min(tick).over(of_id).alias("least"),
+        F.max(tick).over(of_id).alias("most"),
+        F.bool_or(sound & respelled).over(of_id).alias("mended"),
+        F.row_number().over(sound_first).alias("place"),
     )
-    agreed = F.col("tick").eqNullSafe(F.col("other"))
-    history = per_id.where(agreed).select(*(f"tick.{name}" for name in TICKS.fieldNames()), "mended")
-    clashing = per_id.where(~agreed).select(F.col("event_id").alias("clashing_id"))
-    clashes = rows.where(sound).join(clashing, F.col("event_id").eqNullSafe(F.col("clashing_id")), "left_semi")
-    kept_out = rows.where(~sound).withColumn("reason", F.lit("bad_pair"))
-    return history, kept_out.unionByName(clashes.withColumn("reason", F.lit("conflicting_id"))).drop("pair")
+    reason = F.when(~sound, "bad_pair").when(~F.col("least").eqNullSafe(F.col("most")), "conflicting_id")
+    settled = judged.withColumn("reason", reason).where(F.col("reason").isNotNull() | (F.col("place") == 1))
+    shown = F.when(F.col("reason").isNull(), pair).otherwise(F.col("currency_pair"))
+    return settled.withColumn("currency_pair", shown).drop("code", "least", "most", "place")

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from quote_engine.operators.mending import mend_pairs, settle_mended
 from quote_engine.operators.quality import create_tick_table, tick_constraint_violations
+from quote_engine.operators.sequence import task_count
 from quote_engine.schemas import TICKS
 from quote_engine.session import stored
 from quote_engine.sources.tick_files import parse_tick_lines, split_parsed_lines
@@ -56,9 +57,10 @@ def build_tick_history(ticks: DataFrame, lines: DataFrame, path: str, quarantine
     """
     parsed = stored(parse_tick_lines(lines, any_pair=True), "parsed_lines")
     loaded = parsed.where(F.col("reason").isNull()).drop("reason")
-    rows = stored(mend_pairs(ticks.unionByName(loaded, allowMissingColumns=True)), "mended_ticks")
-    history, kept_out = settle_mended(rows)
-    write_ranged(history, path)
+    rows = ticks.unionByName(loaded, allowMissingColumns=True)
+    settled = stored(settle_mended(mend_pairs(rows), task_count(rows)), "settled_ticks")
+    write_ranged(settled.where(F.col("reason").isNull()).select(*TICKS.fieldNames(), "mended"), path)
+    kept_out = settled.where(F.col("reason").isNotNull()).drop("mended")
     unreadable = parsed.where(F.col("reason").isNotNull())
     kept_out.unionByName(unreadable).write.mode("overwrite").parquet(quarantine)
 

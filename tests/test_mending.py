@@ -6,6 +6,7 @@ import unicodedata
 from collections import defaultdict
 from decimal import Decimal
 
+from quote_engine.operators.mending import mend_pairs, settle_mended
 from quote_engine.plans import queries
 from quote_engine.schemas import CSV_LINES, TICKS
 from quote_engine.sources.tables import read_csv_lines, read_ticks
@@ -82,3 +83,14 @@ def test_history_of_the_tables_matches_a_plain_loop(spark, data_root):
         got = [tuple(r) for r in queries.build_tick_history(spark, folder).collect()]
         assert len(got) == len({r[0] for r in got})
         assert set(got) == _plain_history(rows)
+
+
+def test_rows_are_shuffled_once(spark, scratch, capsys):
+    # Made-up rows, one of them misspelled.
+    rows = [(n, 1000 + n, "eurusd" if n == 5 else "EURUSD", Decimal(1)) for n in range(100)]
+    spark.createDataFrame(rows, TICKS).write.parquet(os.path.join(scratch, "ticks"))
+    settled = settle_mended(mend_pairs(spark.read.schema(TICKS).parquet(os.path.join(scratch, "ticks"))), 4)
+    assert [r["event_id"] for r in settled.where("mended").collect()] == [5]
+    capsys.readouterr()
+    settled.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
