@@ -123,7 +123,7 @@ def late_ticks(ticks: DataFrame) -> DataFrame:
     bucket = range_bucket(ticks, "event_id")
     scanned = running_before(
         rows, ["currency_pair"], ["event_id"], F.col("event_time"), bucket,
-        how="max", name="newer_time", strictly_smaller=True,
+        how="max", name="newer_time", strictly_smaller=True, tasks=task_count(ticks),
     )
     late = scanned.where(F.col("newer_time") > F.col("event_time"))
     per_id = late.groupBy("event_id", "currency_pair").agg(
@@ -177,7 +177,7 @@ def rate_spikes(ticks: DataFrame) -> DataFrame:
     )
     bucket = range_bucket(ticks, "event_time")
     order = ["event_time", "event_id", "rate"]
-    paired = neighbor(valid, ["currency_pair"], order, [], bucket, name="prev")
+    paired = neighbor(valid, ["currency_pair"], order, [], bucket, name="prev", tasks=task_count(ticks))
     spikes = paired.where(F.col("prev").isNotNull() & _ten_fold(F.col("rate"), F.col("prev.rate")))
     return spikes.select(
         "event_id",
@@ -211,6 +211,7 @@ def zero_quote_runs(ticks: DataFrame, *, min_run: int = 2) -> DataFrame:
         bucket,
         previous=[],
         count_before=("label", F.col("rate") != 0),
+        tasks=task_count(ticks),
     )
     zero = F.col("rate") == 0
     repeat = F.coalesce(

@@ -88,10 +88,11 @@ def neighbor(
     *,
     direction: str = "previous",
     name: str = "prev",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Adds struct ``name`` with the ``order + carry`` fields of the previous (or next) row of the same key.
 
-    NULL for a key's first (or last) row.
+    NULL for a key's first (or last) row.  ``tasks`` as in ``running_before``.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -103,6 +104,7 @@ def neighbor(
     edges = b.groupBy(*keys, _B).agg(edge.alias(_E))
     carry_in = edges.select(*keys, _B, shift(_E).over(Window.partitionBy(*keys).orderBy(_B)).alias(_C))
     within = Window.partitionBy(*keys, _B).orderBy(*order)
+    b = b.repartition(tasks, *keys, _B) if tasks else b
     return (
         b.join(carry_in, keys + [_B], "left")
         .withColumn(name, F.coalesce(shift(rec).over(within), F.col(_C)))
@@ -120,12 +122,14 @@ def running_before(
     how: str = "sum",
     name: str = "before",
     strictly_smaller: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Adds ``name``: the sum (or max) of ``value`` over the key's rows strictly before each row.
 
     A sum starts at 0; a max is NULL when nothing comes before.  With
     ``strictly_smaller`` (one numeric order column) rows tied with the current
     one on that column are left out too, and ties must share a bucket.
+    ``tasks`` sets how many tasks share the rows (default: Spark's own choice).
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
@@ -146,6 +150,7 @@ def running_before(
         combined = F.coalesce(within, F.lit(0)) + F.coalesce(F.col(_C), F.lit(0))
     else:
         combined = F.greatest(within, F.col(_C))
+    b = b.repartition(tasks, *keys, _B) if tasks else b
     return b.join(carry_in, keys + [_B], "left").withColumn(name, combined).drop(_B, _C, _E)
 
 
@@ -177,6 +182,7 @@ def ordered_context(
     following: list[str] | None = None,
     rank: str | None = None,
     count_before: tuple[str, Column] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Previous row, next row, rank and a conditional running count within the key, in one pass.
 
@@ -185,7 +191,7 @@ def ordered_context(
     ``following`` is given, column ``rank`` (1-based) when named, and, for
     ``count_before=(name, condition)``, the number of earlier rows of the key
     where ``condition`` holds.  Equivalent to several ``neighbor`` and
-    ``running_before`` calls, with one shuffle of the large side.
+    ``running_before`` calls, with one shuffle of the large side.  ``tasks`` as there.
     """
     prev_rec = F.struct(*[F.col(c) for c in dict.fromkeys(order + (previous or []))])
     next_rec = F.struct(*[F.col(c) for c in dict.fromkeys(order + (following or []))])
@@ -207,6 +213,7 @@ def ordered_context(
         F.coalesce(F.sum("_seq_hits").over(earlier), F.lit(0)).alias("_seq_hits_in"),
     )
     within = Window.partitionBy(*keys, _B).orderBy(*order)
+    b = b.repartition(tasks, *keys, _B) if tasks else b
     out = b.join(carry, keys + [_B], "left")
     if previous is not None:
         out = out.withColumn("prev", F.coalesce(F.lag(prev_rec).over(within), F.col("_seq_prev_in")))

@@ -25,3 +25,10 @@ def test_ids_are_compared_by_more_tasks(ticks):
     found = quality.duplicate_event_ids(ticks)
     assert found.count() == 1_000
     assert _tasks(found) > 15
+
+
+def test_late_ticks_are_sought_by_more_tasks(ticks, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(quality, "running_before", lambda *a, **k: scanned.append(sequence.running_before(*a, **k)) or scanned[0])
+    assert quality.late_ticks(ticks).count() == 999
+    assert _tasks(scanned[0]) > 10
