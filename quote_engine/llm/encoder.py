@@ -58,16 +58,16 @@ def load_tokenizer(path: str):
 
 
 class Remembered:
-    """Packed ids of strings (little-endian unsigned 32-bit), each worked out once while it is remembered."""
+    """What strings encode to, packed ids (little-endian unsigned 32-bit) or their number, each worked out once while it is remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes | int]]):
         self.encode = encode
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[str, bytes | int] = {}
+        self.older: dict[str, bytes | int] = {}
         self.chars = 0
 
-    def ids(self, strings: list[str]) -> list[bytes]:
-        """The ids of each string."""
+    def ids(self, strings: list[str]) -> list[bytes | int]:
+        """The ids of each string, or their number."""
         if len(self.known) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.older, self.known, self.chars = self.known, {}, 0
         known = self.known
@@ -120,6 +120,7 @@ class ChunkEncoder:
         elif first.get("pattern") == {"Regex": SPACELESS} and first["invert"] and kinds in ([], ["NFC", "Replace", "Lowercase"]):
             self.words = re.compile(SPACELESS_WORDS)
         self.known = Remembered(self._encode_strings)
+        self.sizes = Remembered(lambda chunks: (len(ids) // 4 for ids in self.encode(chunks)))
 
     def chunks(self, text: str) -> list[str]:
         """The text in parts that the tokenizer encodes independently of each other."""
@@ -159,6 +160,10 @@ class ChunkEncoder:
         strings = [self._strings(text) if text else [] for text in texts]
         return joined(self.known.ids(list(chain.from_iterable(strings))), map(len, strings))
 
+    def count(self, chunks: list[str]) -> list[int]:
+        """The number of ids of each chunk; chunks repeat almost as often as words, so their counts are remembered too."""
+        return self.sizes.ids(chunks)
+
 
 @lru_cache(maxsize=2)
 def chunk_encoder(path: str) -> ChunkEncoder:

@@ -27,7 +27,7 @@ EDITS = "array<struct<start:int,end:int,text:string>>"
 def segments(encoder: ChunkEncoder, text: str, parts: int | None = None) -> tuple[list[str], list[int]]:
     """The text's segments and their token counts; with ``parts``, exactly so many, the last ones perhaps empty."""
     chunks = encoder.chunks(text)
-    tokens = [len(ids) // 4 for ids in encoder.encode(chunks)]
+    tokens = encoder.count(chunks)
     step = max(-(-len(chunks) // parts), 1) if parts else SEGMENT_CHUNKS
     starts = range(0, len(chunks), step)
     texts, counts = ["".join(chunks[n : n + step]) for n in starts], [sum(tokens[n : n + step]) for n in starts]
