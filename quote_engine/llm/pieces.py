@@ -1,17 +1,15 @@
 """Encodes texts with a SentencePiece model and places every piece in the original text.
 
 A text is normalised first, which records where each of its characters came from. The normalised text is cut before
-every run of space marks, which no piece reaches across, and each different part is encoded once while it is remembered.
-The lengths of the pieces then lead back to spans of the original's bytes.
+runs of space marks, which no piece reaches across, so that the library works on short stretches of long texts. The
+lengths of the pieces then lead back to spans of the original's bytes.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quote_engine.llm.character_map import SPACE_MARK, Normalizer
-from quote_engine.llm.encoder import Remembered, joined
 
-#: Texts worked on at once, and characters of their normalised form.
+#: Texts whose pieces are held at once.
 SLICE_TEXTS = 200
-PARTS = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+$")
+#: Up to 100 words with the space marks before them, or the marks that end a text.
+STRETCHES = re.compile(f"(?:{SPACE_MARK}*[^{SPACE_MARK}]+){{1,100}}|{SPACE_MARK}+$")
 #: Kinds of pieces in a model file: normal ones, and single bytes for characters that no other piece covers.
 NORMAL, BYTE = 1, 6
 
@@ -50,22 +48,18 @@ class PieceEncoder:
         spec.precompiled_charsmap, spec.name = b"", "identity"
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         self.plain = SentencePieceProcessor(model_proto=saved.SerializeToString())
-        self.known = Remembered(self._encode_parts)
-
-    def _encode_parts(self, parts: list[str]) -> Iterable[bytes]:
-        return [array("I", ids).tobytes() for ids in self.plain.encode(parts, num_threads=1)] if parts else []
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids, and start and end of each piece in the original's bytes, for each text."""
-        normal = [self.normalizer.normalize(text or "") for text in texts]
-        parts = [PARTS.findall(text) if self.cuts else [text][: len(text)] for text, _, _ in normal]
-        found = joined(self.known.ids(list(chain.from_iterable(parts))), map(len, parts))
-        for (text, starts, ends), packed in zip(normal, found, strict=True):
-            ids = np.frombuffer(packed, dtype="<u4")
-            after = np.cumsum(self.sizes[ids])
+        for original in texts:
+            text, starts, ends = self.normalizer.normalize(original or "")
+            stretches = STRETCHES.findall(text) if self.cuts else [text]
+            ids = np.concatenate(self.plain.encode(stretches or [""], num_threads=1, return_type="numpy"))
+            sizes = self.sizes[ids]
+            after = np.cumsum(sizes)
             codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
             char_of = np.repeat(np.arange(len(codes)), 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))
-            first, last = char_of[after - self.sizes[ids]], char_of[after - 1]
+            first, last = char_of[after - sizes], char_of[after - 1]
             yield ids, starts[first], ends[last]
 
 
@@ -111,7 +105,9 @@ def decode_pieces(encoded: DataFrame, model_path: str, keep: list[str], ids_col:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = piece_encoder(model_path).library
         for batch in (b.slice(start, SLICE_TEXTS) for b in batches for start in range(0, b.num_rows, SLICE_TEXTS)):
-            texts = library.decode(batch.column(len(keep)).to_pylist())
+            lists = batch.column(len(keep))
+            ids = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths())[:-1])
+            texts = library.decode(ids, num_threads=1)
             yield pa.record_batch([*batch.columns[: len(keep)], pa.array(texts, pa.string())], names=schema.names)
 
     return rows.mapInArrow(decode, schema)

@@ -115,13 +115,14 @@ def pieced_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of pieces and digests of the piece ids and of the text decoded from them, for every document."""
     path = tokenizer_path("piece_bpe_32k.model")
     encoded = encode_pieces(table(spark, folder, "documents"), path, ["doc_id"])
-    decoded = decode_pieces(encoded, path, ["doc_id", "ids"])
-    return decoded.select(
+    encoded = encoded.select(
         "doc_id",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+    decoded = decode_pieces(encoded, path, ["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:

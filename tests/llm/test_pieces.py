@@ -1,6 +1,7 @@
 """SentencePiece encoding and normalisation against the library."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -32,6 +33,26 @@ def test_pieces_match_the_library(request, tokenizer_file, table):
         assert b"".join(data[start:end] for start, end in spans) == data
 
 
+def test_long_texts_match_the_library_at_every_cut(tokenizer_file):
+    library, rng = SentencePieceProcessor(model_file=tokenizer_file(MODEL)), random.Random(1)
+    texts = ["".join(word + rng.choice(ODD) for word in rng.choices(["the ", "of  ", "Paris", " x"], k=900)) for _ in range(20)]
+    for text, (ids, _, _) in zip(texts, PieceEncoder(tokenizer_file(MODEL)).encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text)
+
+
+def test_memory_does_not_grow_with_different_words(tokenizer_file):
+    encoder = PieceEncoder(tokenizer_file(MODEL))
+    list(encoder.encode(["a first text"]))
+    tracemalloc.start()
+    try:
+        for n in range(50):
+            list(encoder.encode([" ".join(f"word{n}x{k}" for k in range(400))]))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 200_000
+
+
 def test_empty_table_has_no_pieces(odd_docs, tokenizer_file):
     encoded = encode_pieces(odd_docs.limit(0), tokenizer_file(MODEL), ["doc_id"])
     assert decode_pieces(encoded, tokenizer_file(MODEL), ["doc_id"]).count() == 0
